@@ -52,3 +52,37 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Clusters normally deploy it with ``--py-files``; when the shared folder is
+    on a local file system the package is zipped there and added with
+    ``addPyFile`` so that Arrow map functions can import it.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = local_path(shared_dir(spark))
+    if root is None:
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = os.path.join(root, "claimspark", "pyfiles", app)
+    os.makedirs(out_dir, exist_ok=True)
+    target = os.path.join(out_dir, f"claimspark-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
