@@ -70,13 +70,16 @@ def vocabulary_labels(vocab: DataFrame) -> list[list[str]]:
 
 
 def encoder_stages(labels: Sequence[Sequence[str]]) -> list:
-    """Stages mapping category text to alphabetical indexes; unseen and null share index len(labels)."""
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [list(x) for x in labels], inputCols=list(CATEGORY_COLUMNS),
-        outputCols=[f"_{c}_ix" for c in CATEGORY_COLUMNS], handleInvalid="keep")
+    """Stages mapping category text to alphabetical indexes; unseen and null share index len(labels).
+
+    One indexer per column: a multi-column indexer would give unseen values
+    the length of the longest vocabulary instead of the column's own.
+    """
+    indexers = [StringIndexerModel.from_labels(list(x), inputCol=c, outputCol=f"_{c}_ix", handleInvalid="keep")
+                for c, x in zip(CATEGORY_COLUMNS, labels)]
     casts = ", ".join(f"CAST(_{c}_ix AS INT) AS {c}_idx" for c in CATEGORY_COLUMNS)
     drop = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
-    return [indexer, drop]
+    return [*indexers, drop]
 
 
 def training_frame(features: DataFrame, labels: Sequence[Sequence[str]]) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.operators import cleaning, features
-from claimspark.session import dataset_dir
+from claimspark.session import dataset_dir, shared_dir
 from claimspark.sources.tables import read_table, write_table
 
 
@@ -35,6 +35,8 @@ def publish(df: DataFrame, source_dir: str, layer: str, name: str) -> DataFrame:
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Scan one raw input table; the shared folder is resolved first, since jobs checkpoint into it."""
+    shared_dir(spark)
     return read_table(spark, source_dir, name)
 
 

@@ -74,6 +74,11 @@ def requested_claim_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.requested_claim_ids(raw(spark, source_dir, "api_requests"))
 
 
+def request_id_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests whose uploaded file has no claim_id column or no IDs, with the error."""
+    return requests.request_errors(raw(spark, source_dir, "api_requests"))
+
+
 def resolve_requested_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = requests.requested_claim_ids(raw(spark, source_dir, "api_requests"))
     return requests.resolve_requested(ids, build_gold_features(spark, source_dir))

@@ -3,7 +3,8 @@
 Jobs write their layers (bronze, silver, gold), models and indexes below the
 shared folder named by ``spark.checkpoint.dir``, so every executor sees them
 and lineage can be cut by reading a written table back. The folder is read
-from the session; nothing here picks a machine-local default.
+from the session; only when it is unset (a local session) does the folder
+default to one below the session's warehouse directory.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    ctx_dir = sc.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; claimspark writes its tables below the "
-        "shared checkpoint folder. Set it when building the session."
-    )
+    # Unset (a local session): keep state beside the session's warehouse,
+    # which a cluster places on shared storage.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    sc.setCheckpointDir(f"{warehouse.rstrip('/')}/claimspark_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def dataset_key(source_dir: str) -> str:

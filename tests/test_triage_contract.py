@@ -1,0 +1,85 @@
+"""The triage result meets its per-outcome contract on the smallest table folder."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from claimspark.operators.triage import LOW_RISK_MESSAGE, NOT_FOUND
+from claimspark.plans import claims, models, triage
+
+
+@pytest.fixture(scope="module")
+def results(spark, sf001):
+    return triage.claim_triage(spark, sf001).cache()
+
+
+def test_one_row_per_gold_claim(spark, sf001, results):
+    gold = claims.gold_claim_features(spark, sf001)
+    assert results.count() == gold.count()
+    assert results.select("claim_id").distinct().count() == gold.count()
+
+
+def test_fields_by_outcome(spark, sf001, results):
+    precheck = {r["claim_id"]: r["rule_failures"] for r in claims.claim_precheck(spark, sf001).collect()}
+    for r in results.collect():
+        if r["status"] == "rule_fail":
+            assert r["risk_level"] == "rule_fail" and r["risk_score"] is None and r["risk_label"] is None
+            assert r["rule_failures"] == precheck[r["claim_id"]] == r["risk_reasons"]
+            assert r["reason_1"] is None and r["policy_violated"] is None
+            assert all(m in r["ai_recommendation"] for m in r["rule_failures"])
+        elif r["status"] == "low":
+            assert r["risk_label"] == "LOW" and r["risk_score"] is not None and r["rule_failures"] == []
+            assert r["risk_reasons"] == [] and r["reason_1"] is None and r["policy_text"] is None
+            assert r["ai_recommendation"] == LOW_RISK_MESSAGE
+        else:
+            assert r["status"] == "high" and r["risk_label"] == "HIGH" and r["risk_level"] == "high"
+            assert r["reason_1"] and r["reason_2"] and r["reason_1"] != r["reason_2"]
+            assert r["risk_reasons"] == [r["reason_1"], r["reason_2"]]
+            assert r["policy_violated"] and r["policy_violated"] in r["ai_recommendation"]
+            assert precheck[r["claim_id"]] == []
+
+
+def test_scores_match_score_claims(spark, sf001, results):
+    scores = {r["claim_id"]: r["risk_score"] for r in models.score_claims(spark, sf001).collect()}
+    for r in results.filter(F.col("status") != "rule_fail").collect():
+        assert r["risk_score"] == scores[r["claim_id"]]
+
+
+def test_prompts_cover_failed_and_high(spark, sf001, results):
+    prompts = {r["claim_id"]: r for r in triage.remediation_prompts(spark, sf001).collect()}
+    for r in results.collect():
+        if r["status"] == "low":
+            assert r["claim_id"] not in prompts
+            continue
+        p = prompts[r["claim_id"]]
+        assert r["claim_id"] in p["prompt"]
+        if r["status"] == "rule_fail":
+            assert p["kind"] == "rule_fail"
+            assert all(f"- {m}" in p["prompt"].split("\n") for m in r["rule_failures"])
+        else:
+            assert p["kind"] == "high_risk" and r["policy_text"] in p["prompt"]
+
+
+def test_requests_answered_per_distinct_id(spark, sf001, results):
+    answered = triage.triage_requests(spark, sf001)
+    ids = triage.requested_claim_ids(spark, sf001).select("request_id", "claim_id").distinct()
+    assert answered.count() == ids.count()
+    by_claim = {r["claim_id"]: r for r in results.collect()}
+    for r in answered.collect():
+        if r["claim_id"] in by_claim:
+            assert r["status"] == by_claim[r["claim_id"]]["status"]
+        else:
+            assert r["rule_failures"] == [NOT_FOUND] and r["status"] == "rule_fail" and r["ai_recommendation"]
+
+
+def test_summary_law(spark, sf001):
+    for r in triage.result_summary(spark, sf001).collect():
+        assert r["total"] == r["high"] + r["medium"] + r["low"] + r["rule_failed"]
+        assert r["medium"] == 0
+
+
+def test_json_export_round_trip(spark, sf001, results):
+    back = triage.export_results_json(spark, sf001)
+    from tests.compare import rows_of
+    assert rows_of(back) == rows_of(results)
