@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -169,17 +168,44 @@ def risk_columns(prob: str = "probability_raw", rounded: bool = True) -> list[Co
             F.when(label == "HIGH", F.lit("DENIED")).when(label == "LOW", F.lit("APPROVED")).alias("prediction")]
 
 
+def exact_auc(rows: DataFrame) -> float:
+    """Exact ROC-AUC of ``score`` against a 0/1 ``label``; tied scores count half.
+
+    Rows collapse to one row per distinct score (a map-side combined
+    aggregate). The distinct scores are range-partitioned; within a range a
+    running sum gives the negatives below each score, and the per-range
+    totals (one row per range) give the negatives of all lower ranges, so no
+    task sees more than its own range and nothing is ordered globally.
+    """
+    per_score = rows.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                          F.count_if(F.col("label") == 0).alias("neg"))
+    ranged = per_score.repartitionByRange("score").withColumn("_range", F.spark_partition_id())
+    before = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    local = (ranged.withColumn("_neg_before", F.coalesce(F.sum("neg").over(before), F.lit(0)))
+                   .withColumn("_range_neg", F.sum("neg").over(Window.partitionBy("_range")))
+                   .checkpoint(eager=True))
+    totals = local.groupBy("_range").agg(F.first("_range_neg").alias("_range_neg"))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_range_neg").over(lower), F.lit(0)).alias("_offset"))
+    # One row per range partition: bounded by the partition count.
+    parts = local.join(F.broadcast(offsets), on="_range")
+    agg = parts.agg(
+        F.sum(F.col("pos") * (F.col("_offset") + F.col("_neg_before") + F.col("neg") * 0.5)).alias("wins"),
+        F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    if not agg["p"] or not agg["n"]:
+        return float("nan")
+    return float(agg["wins"]) / (float(agg["p"]) * float(agg["n"]))
+
+
 def evaluate_scores(scored: DataFrame, score: str = "probability_raw", label: str = LABEL) -> DataFrame:
     """Exact ROC-AUC (ties count half), accuracy and support-weighted precision and recall.
 
-    The confusion counts come from one aggregate; the area under the curve
-    from MLlib's evaluator with no binning, which sorts scores across the
-    cluster instead of on one machine.
+    The confusion counts come from one aggregate and the area under the
+    curve from a range-partitioned running sum over distinct scores.
     """
     rows = scored.filter(F.col(score).isNotNull() & F.col(label).isNotNull()) \
                  .select(F.col(score).alias("score"), F.col(label).cast("double").alias("label"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                        metricName="areaUnderROC", numBins=0).evaluate(rows)
+    auc = exact_auc(rows)
     pred = (F.col("score") >= 0.5).cast("double")
     c = rows.agg(
         F.count(F.lit(1)).alias("n"),

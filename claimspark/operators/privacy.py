@@ -41,7 +41,8 @@ def own_records(accesses: DataFrame, records: DataFrame) -> DataFrame:
     own = accesses.filter((F.col("role") == "Patient") & (F.col("action") == "view")
                           & (F.col("user_patient_id") == F.col("patient_id")))
     return own.select("access_id", "patient_id").join(records.select("patient_id", *RECORD_FIELDS),
-                                                      on="patient_id", how="inner")
+                                                      on="patient_id", how="inner") \
+              .select("access_id", "patient_id", *RECORD_FIELDS)
 
 
 def consent_decisions(accesses: DataFrame, consents: DataFrame) -> DataFrame:

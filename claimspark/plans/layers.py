@@ -7,13 +7,18 @@ returns it read back, which also cuts the lineage for later steps.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.operators import cleaning, features
 from claimspark.session import dataset_dir, shared_dir
-from claimspark.sources.tables import read_table, write_table
+from claimspark.sources.tables import read_table, table_path, write_table
+
+# The raw tables the claim layers are built from.
+CLAIM_INPUTS = ("claim_records", "provider_records", "diagnosis_codes", "procedure_costs")
 
 
 @dataclass(frozen=True)
@@ -54,15 +59,53 @@ def gold_base_from(silver: SilverTables) -> DataFrame:
                                     features.cost_benchmarks(silver.costs))
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...] = CLAIM_INPUTS) -> str:
+    """A short hash of the input tables' byte size, file and folder counts and modification time.
+
+    Two file-system calls per table, whatever the number of files: a summary
+    of the folder and its status. Adding, removing or replacing files changes
+    the counts, the size or the folder's modification time.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        h.update(repr((name, summary.getLength(), summary.getFileCount(), summary.getDirectoryCount(),
+                       status.getModificationTime())).encode("utf-8"))
+    return h.hexdigest()[:16]
+
+
+def stored_layer(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The layer ``name`` of the current inputs, built and written once, then read from storage.
+
+    The copy lives in the shared folder under the inputs' fingerprint, so
+    queries of any session reuse it until an input table changes, and a
+    lost executor re-reads it instead of recomputing the upstream plan. A
+    copy counts only once its write has committed (``_SUCCESS`` present).
+    """
+    path = f"{dataset_dir(spark, source_dir)}/layers/{name}-{input_fingerprint(spark, source_dir)}"
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_gold_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_base_from(build_silver(spark, source_dir))
+    """Gold base (silver claims joined with their dimensions), stored once per input state."""
+    return stored_layer(spark, source_dir, "gold_claim_base",
+                        lambda: gold_base_from(build_silver(spark, source_dir)))
 
 
 def build_gold_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold features over silver tables built from the raw folder.
+    """Gold features over the stored gold base, stored once per input state.
 
-    The base table is checkpointed once: its three group aggregates and
-    the join back all read the stored copy instead of re-running cleaning.
+    The three group aggregates and the join back read the stored base
+    instead of re-running cleaning.
     """
-    base = build_gold_base(spark, source_dir).checkpoint(eager=True)
-    return features.gold_claim_features(base)
+    return stored_layer(spark, source_dir, "gold_claim_features",
+                        lambda: features.gold_claim_features(build_gold_base(spark, source_dir)))

@@ -39,8 +39,8 @@ def registry_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 def _prepared(spark: SparkSession, source_dir: str):
-    """Gold features (checkpointed), vocabulary labels and the split training frame."""
-    feats = build_gold_features(spark, source_dir).checkpoint(eager=True)
+    """Stored gold features, vocabulary labels and the split training frame."""
+    feats = build_gold_features(spark, source_dir)
     vocab = M.category_vocabulary(feats)
     labels = M.vocabulary_labels(vocab)
     frame = M.holdout_split(M.training_frame(feats, labels))

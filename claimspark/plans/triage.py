@@ -15,7 +15,7 @@ from claimspark.session import run_dir
 
 def triage_frame(spark: SparkSession, source_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Triage results for every gold claim (not yet published)."""
-    feats = features if features is not None else build_gold_features(spark, source_dir).checkpoint(eager=True)
+    feats = features if features is not None else build_gold_features(spark, source_dir)
     checked = rules.check_rules(feats)
     failed = triage.rule_fail_results(checked.filter(F.col("n_failures") > 0))
     model, _ = models.served_model(spark, source_dir)
@@ -44,7 +44,7 @@ def remediation_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def provider_risk_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per provider: claims failing rules, scoring high and scoring low in the full triage."""
-    feats = build_gold_features(spark, source_dir).checkpoint(eager=True)
+    feats = build_gold_features(spark, source_dir)
     results = triage_frame(spark, source_dir, feats)
     joined = results.select("claim_id", "status").join(feats.select("claim_id", "provider_id"), on="claim_id")
     agg = joined.groupBy("provider_id").agg(
@@ -85,7 +85,7 @@ def resolve_requested_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def triage_requests_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    feats = build_gold_features(spark, source_dir).checkpoint(eager=True)
+    feats = build_gold_features(spark, source_dir)
     results = triage_frame(spark, source_dir, feats).checkpoint(eager=True)
     ids = requests.requested_claim_ids(raw(spark, source_dir, "api_requests"))
     return requests.answer_requests(ids, feats.select("claim_id"), results)

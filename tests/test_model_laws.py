@@ -97,3 +97,28 @@ def test_evaluation_metrics(spark):
     pred = [(1 if s >= 0.5 else 0, y) for s, y in rows]
     assert abs(m["accuracy"] - sum(p == y for p, y in pred) / len(rows)) < 1e-12
     assert m["n"] == len(rows)
+
+
+def _pairwise_auc(pairs):
+    pos = [s for s, y in pairs if y == 1]
+    neg = [s for s, y in pairs if y == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_exact_auc_matches_all_pairs(spark, parts):
+    import random
+
+    rng = random.Random(7)
+    # Made-up scores on a coarse grid so that many are tied, across both labels.
+    pairs = [(rng.choice([0.1, 0.25, 0.5, 0.5, 0.75, 0.9, 1.0]), rng.randint(0, 1)) for _ in range(300)]
+    pairs += [(0.5, 1), (0.5, 0), (0.0, 0), (1.0, 1)]
+    rows = spark.createDataFrame([(float(s), float(y)) for s, y in pairs], "score double, label double") \
+                .repartition(parts)
+    assert M.exact_auc(rows) == pytest.approx(_pairwise_auc(pairs), abs=1e-12)
+
+
+def test_exact_auc_of_one_class_is_nan(spark):
+    rows = spark.createDataFrame([(0.3, 1.0), (0.7, 1.0)], "score double, label double")
+    assert M.exact_auc(rows) != M.exact_auc(rows)
