@@ -67,16 +67,30 @@ def _fill_amounts(df: DataFrame, exact: bool) -> DataFrame:
 
     Medians count every row given (repeats included) and group by the raw
     procedure code; null codes never match a group. The overall median is
-    taken after the group fill. It is a single value, fetched as a scalar.
+    that of the amounts after the group fill: the known amounts plus each
+    code's median counted once per missing amount of that code, so it comes
+    from two aggregates instead of a second pass over the joined rows. It is
+    a single value, fetched as a scalar.
     """
-    median = lower_median if exact else approx_median
     with_amount = df.withColumn("_amount", parse_amount("billed_amount"))
-    by_code = median(with_amount, "_amount", ["procedure_code"]).withColumnRenamed("median", "_code_median")
+    if exact:
+        by_code = lower_median(with_amount, "_amount", ["procedure_code"])
+    else:
+        by_code = approx_median(with_amount, "_amount", ["procedure_code"])
+    by_code = by_code.withColumnRenamed("median", "_code_median")
     # The median table has one row per distinct raw procedure code; the
     # planner broadcasts it when its measured size allows and shuffles otherwise.
     filled = (with_amount.join(by_code, on="procedure_code", how="left")
               .withColumn("_amount", F.coalesce("_amount", "_code_median")).drop("_code_median"))
-    overall = median(filled, "_amount").first()
+    if exact:
+        known = with_amount.filter(F.col("_amount").isNotNull()).groupBy("_amount").agg(F.count(F.lit(1)).alias("_w"))
+        missing = (with_amount.filter(F.col("_amount").isNull() & F.col("procedure_code").isNotNull())
+                   .groupBy("procedure_code").agg(F.count(F.lit(1)).alias("_w"))
+                   .join(by_code, on="procedure_code")
+                   .select(F.col("_code_median").alias("_amount"), "_w"))
+        overall = lower_median(known.unionByName(missing), "_amount", weight="_w").first()
+    else:
+        overall = approx_median(filled, "_amount").first()
     overall_value = overall["median"] if overall is not None else None
     return filled.withColumn("_amount", F.coalesce(F.col("_amount"), F.lit(overall_value).cast("double")))
 

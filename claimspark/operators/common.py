@@ -68,22 +68,49 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return best.select(*[F.col("best.r")[c].alias(c) for c in cols])
 
 
-def lower_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def running_total(df: DataFrame, amount: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_cum`` (running sum of ``amount`` in ``order`` within each ``by`` group,
+    this row included) and ``_tot`` (the group's sum).
+
+    Rows are range-partitioned on (group, order), so a hot group is spread
+    over many tasks. Each range computes its local running sum; the per
+    (range, group) totals, one row each, give every range the sum of the
+    lower ranges of its group. No task holds more than one range and
+    nothing is ordered globally.
+    """
+    keys = list(by)
+    ranged = df.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
+    local_w = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)
+    local = (ranged.withColumns({"_local": F.sum(amount).over(local_w),
+                                 "_range_tot": F.sum(amount).over(Window.partitionBy("_range", *keys))})
+                   .checkpoint(eager=True))
+    totals = local.groupBy("_range", *keys).agg(F.max("_range_tot").alias("_range_tot"))
+    group_w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    lower_w = group_w.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *keys,
+                            F.coalesce(F.sum("_range_tot").over(lower_w), F.lit(0)).alias("_offset"),
+                            F.sum("_range_tot").over(group_w).alias("_tot"))
+    return (local.join(offsets, on=["_range", *keys])
+                 .withColumn("_cum", F.col("_offset") + F.col("_local"))
+                 .drop("_range", "_local", "_range_tot", "_offset"))
+
+
+def lower_median(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The lower median of ``value`` per group: the smallest value with at least
-    half of the group's non-null values at or below it (every row counts).
+    half of the group's non-null values at or below it (every row counts, or
+    counts ``weight`` times when a weight column is given).
 
     Computed exactly without gathering a group's rows: values are first
-    counted per (group, value) with a map-side combine, then a running sum
-    over the distinct values of each group finds the crossing point. A group
-    therefore costs one task only in proportion to its distinct values.
+    counted per (group, value) with a map-side combine, then a skew-safe
+    running sum over each group's distinct values finds the crossing point.
     """
     base = df.filter(F.col(value).isNotNull())
     for k in by:
         base = base.filter(F.col(k).isNotNull())
-    counts = base.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    w_total = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    w_run = w_total.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({"_cum": F.sum("_n").over(w_run), "_tot": F.sum("_n").over(w_total)})
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = base.groupBy(*by, value).agg(n.alias("_n"))
+    ranked = running_total(counts, "_n", value, by)
     return (ranked.filter(F.col("_cum") * 2 >= F.col("_tot"))
                   .groupBy(*by).agg(F.min(value).alias("median")))
 

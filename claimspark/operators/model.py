@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions.columns import risk_label
+from claimspark.operators.common import running_total
 
 CATEGORY_COLUMNS = ("specialty", "category", "location")
 # The seven features of the served model, in vector order.
@@ -172,26 +173,14 @@ def exact_auc(rows: DataFrame) -> float:
     """Exact ROC-AUC of ``score`` against a 0/1 ``label``; tied scores count half.
 
     Rows collapse to one row per distinct score (a map-side combined
-    aggregate). The distinct scores are range-partitioned; within a range a
-    running sum gives the negatives below each score, and the per-range
-    totals (one row per range) give the negatives of all lower ranges, so no
-    task sees more than its own range and nothing is ordered globally.
+    aggregate); a skew-safe running sum over the distinct scores gives the
+    negatives at or below each score, so nothing is ordered in one task.
     """
     per_score = rows.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("pos"),
                                           F.count_if(F.col("label") == 0).alias("neg"))
-    ranged = per_score.repartitionByRange("score").withColumn("_range", F.spark_partition_id())
-    before = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    local = (ranged.withColumn("_neg_before", F.coalesce(F.sum("neg").over(before), F.lit(0)))
-                   .withColumn("_range_neg", F.sum("neg").over(Window.partitionBy("_range")))
-                   .checkpoint(eager=True))
-    totals = local.groupBy("_range").agg(F.first("_range_neg").alias("_range_neg"))
-    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", F.coalesce(F.sum("_range_neg").over(lower), F.lit(0)).alias("_offset"))
-    # One row per range partition: bounded by the partition count.
-    parts = local.join(F.broadcast(offsets), on="_range")
-    agg = parts.agg(
-        F.sum(F.col("pos") * (F.col("_offset") + F.col("_neg_before") + F.col("neg") * 0.5)).alias("wins"),
-        F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    ranked = running_total(per_score, "neg", "score")
+    agg = ranked.agg(F.sum(F.col("pos") * (F.col("_cum") - F.col("neg") * 0.5)).alias("wins"),
+                     F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     if not agg["p"] or not agg["n"]:
         return float("nan")
     return float(agg["wins"]) / (float(agg["p"]) * float(agg["n"]))

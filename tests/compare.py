@@ -55,11 +55,33 @@ def duck_rows(con, sql: str, columns) -> Counter:
     return out
 
 
+def _close(a, b) -> bool:
+    """Equal, or floats one unit apart in the sixth decimal: a value on a rounding
+    boundary can round either way depending on the order of a floating-point sum."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.01e-6)
+    return a == b
+
+
+def _pair_off(missing: Counter, extra: Counter) -> None:
+    """Remove pairs of leftover rows that differ only by float rounding."""
+    for row in list(missing.elements()):
+        match = next((e for e in extra if extra[e] > 0 and _close(row, e)), None)
+        if match is not None:
+            missing[row] -= 1
+            extra[match] -= 1
+    missing += Counter()
+    extra += Counter()
+
+
 def assert_same(df, con, sql: str) -> None:
     got = rows_of(df)
     want = duck_rows(con, sql, df.columns)
     missing = want - got
     extra = got - want
+    _pair_off(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected;"
         f" e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}")
