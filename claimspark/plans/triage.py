@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimspark.operators import model as M
 from claimspark.operators import policy, requests, rules, triage
 from claimspark.plans import models
-from claimspark.plans.layers import build_gold_features, publish, raw
+from claimspark.plans.layers import CLAIM_INPUTS, build_gold_features, publish, raw, stored_layer
 from claimspark.plans.retrieval import policy_hits
 from claimspark.session import run_dir
 
@@ -29,23 +29,34 @@ def triage_frame(spark: SparkSession, source_dir: str, features: DataFrame | Non
     return triage.with_recommendations(failed.unionByName(low).unionByName(high))
 
 
+def triage_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Triage results of the current claim inputs, policy files and champion model, computed once.
+
+    Request answers, exports, prompts and overviews all read this stored
+    copy instead of scoring and explaining the claims again.
+    """
+    _, model_path = models.served_model(spark, source_dir)
+    return stored_layer(spark, source_dir, "claim_triage", lambda: triage_frame(spark, source_dir),
+                        inputs=(*CLAIM_INPUTS, "policy_files"), depends_on=model_path)
+
+
 def claim_triage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Screen every gold claim and replace the triage result table."""
-    return publish(triage_frame(spark, source_dir), source_dir, "gold", "claim_triage_results")
+    return publish(triage_results(spark, source_dir), source_dir, "gold", "claim_triage_results")
 
 
 def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return triage_frame(spark, source_dir).select("claim_id", "ai_recommendation")
+    return triage_results(spark, source_dir).select("claim_id", "ai_recommendation")
 
 
 def remediation_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return triage.remediation_prompts(triage_frame(spark, source_dir))
+    return triage.remediation_prompts(triage_results(spark, source_dir))
 
 
 def provider_risk_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per provider: claims failing rules, scoring high and scoring low in the full triage."""
     feats = build_gold_features(spark, source_dir)
-    results = triage_frame(spark, source_dir, feats)
+    results = triage_results(spark, source_dir)
     joined = results.select("claim_id", "status").join(feats.select("claim_id", "provider_id"), on="claim_id")
     agg = joined.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("claims"),
@@ -58,14 +69,14 @@ def provider_risk_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_results_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write triage results as JSON lines (nulls and arrays kept) and return them read back."""
     out = run_dir(spark, source_dir, "export-json")
-    triage_frame(spark, source_dir).write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    triage_results(spark, source_dir).write.mode("overwrite").option("ignoreNullFields", "false").json(out)
     return spark.read.schema(triage.RESULT_SCHEMA).json(out)
 
 
 def export_results_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the nine display columns as quoted CSV and return them read back."""
     out = run_dir(spark, source_dir, "export-csv")
-    triage.export_csv_frame(triage_frame(spark, source_dir)).write.mode("overwrite") \
+    triage.export_csv_frame(triage_results(spark, source_dir)).write.mode("overwrite") \
         .option("header", "true").option("quoteAll", "true").option("escape", '"').csv(out)
     return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(out)
 
@@ -86,7 +97,7 @@ def resolve_requested_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def triage_requests_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     feats = build_gold_features(spark, source_dir)
-    results = triage_frame(spark, source_dir, feats).checkpoint(eager=True)
+    results = triage_results(spark, source_dir)
     ids = requests.requested_claim_ids(raw(spark, source_dir, "api_requests"))
     return requests.answer_requests(ids, feats.select("claim_id"), results)
 
