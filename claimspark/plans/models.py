@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimspark.operators import model as M
 from claimspark.operators import registry, shap
 from claimspark.plans.layers import build_gold_features, publish
-from claimspark.session import dataset_dir
+from claimspark.session import dataset_dir, run_dir
 
 MODEL_NAME = "boosted_trees"
 BASELINE_NAME = "logistic_regression"
@@ -172,7 +172,11 @@ def _baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, _, frame = _prepared(spark, source_dir)
     train = frame.filter(F.col("split") == "train")
     test = frame.filter(F.col("split") == "test")
-    model = M.fit_logistic(train)
+    # Kept in the run folder and loaded back: a freshly fitted model holds its
+    # training summary, and with it the session, which tasks cannot carry.
+    path = f"{run_dir(spark, source_dir, 'baseline-model')}/model"
+    M.fit_logistic(train).write().overwrite().save(path)
+    model = PipelineModel.load(path)
     valid = M.valid_features(M.BASELINE_FEATURES)
     preds = model.transform(test.filter(valid)).select(
         "claim_id", F.col("denial_flag"),

@@ -122,3 +122,17 @@ def test_exact_auc_matches_all_pairs(spark, parts):
 def test_exact_auc_of_one_class_is_nan(spark):
     rows = spark.createDataFrame([(0.3, 1.0), (0.7, 1.0)], "score double, label double")
     assert M.exact_auc(rows) != M.exact_auc(rows)
+
+
+def test_baseline_survives_a_session_that_used_observations(spark, sf001):
+    from pyspark.sql import Observation
+
+    from claimspark.plans import models as jobs
+
+    # Streaming and observed queries initialise the session's observation
+    # manager, which cannot be serialised into tasks.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    row = jobs.train_baseline_logistic(spark, sf001).first()
+    assert row["train_rows"] > 0 and 0.0 <= row["roc_auc"] <= 1.0
