@@ -79,24 +79,35 @@ def input_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ..
     return h.hexdigest()[:16]
 
 
-def stored_layer(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame],
-                 inputs: tuple[str, ...] = CLAIM_INPUTS, depends_on: str = "") -> DataFrame:
-    """The layer ``name`` of the current inputs, built and written once, then read from storage.
+def layer_path(spark: SparkSession, source_dir: str, name: str, inputs: tuple[str, ...] = CLAIM_INPUTS,
+               depends_on: str = "") -> str:
+    """Where layer ``name`` of the current inputs is stored.
 
-    The copy lives in the shared folder under the inputs' fingerprint, so
-    queries of any session reuse it until an input table changes, and a
-    lost executor re-reads it instead of recomputing the upstream plan. A
-    copy counts only once its write has committed (``_SUCCESS`` present).
     ``inputs`` names the raw tables the layer reads; ``depends_on`` names
     anything else it depends on (such as a model version).
     """
     key = input_fingerprint(spark, source_dir, inputs)
     if depends_on:
         key = hashlib.sha1(f"{key}|{depends_on}".encode("utf-8")).hexdigest()[:16]
-    path = f"{dataset_dir(spark, source_dir)}/layers/{name}-{key}"
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+    return f"{dataset_dir(spark, source_dir)}/layers/{name}-{key}"
+
+
+def layer_ready(spark: SparkSession, path: str) -> bool:
+    """True once a layer's write has committed (``_SUCCESS`` present)."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done))
+
+
+def stored_layer(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame],
+                 inputs: tuple[str, ...] = CLAIM_INPUTS, depends_on: str = "") -> DataFrame:
+    """The layer ``name`` of the current inputs, built and written once, then read from storage.
+
+    The copy lives in the shared folder under the inputs' fingerprint, so
+    queries of any session reuse it until an input table changes, and a
+    lost executor re-reads it instead of recomputing the upstream plan.
+    """
+    path = layer_path(spark, source_dir, name, inputs, depends_on)
+    if not layer_ready(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

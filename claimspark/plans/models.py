@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimspark.operators import model as M
 from claimspark.operators import registry, shap
-from claimspark.plans.layers import build_gold_features, publish
+from claimspark.plans.layers import build_gold_features, layer_path, layer_ready, publish, stored_layer
 from claimspark.session import dataset_dir, run_dir
 
 MODEL_NAME = "boosted_trees"
@@ -131,21 +131,46 @@ def explained(spark: SparkSession, source_dir: str, rows: DataFrame | None = Non
             .drop("_top"))
 
 
+def explanations_path(spark: SparkSession, source_dir: str) -> str:
+    _, path = served_model(spark, source_dir)
+    return layer_path(spark, source_dir, "claim_explanations", depends_on=path)
+
+
+def stored_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores, Shapley contributions and top reasons of every claim under the champion model.
+
+    Computed once per input state and model version; contributions,
+    explanations and reason counts all read the stored copy.
+    """
+    _, path = served_model(spark, source_dir)
+    return stored_layer(spark, source_dir, "claim_explanations", lambda: explained(spark, source_dir),
+                        depends_on=path)
+
+
+def explained_rows(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
+    """Explanations of the given scored rows: read from the stored explanations when they
+    exist, else computed for these rows only."""
+    if layer_ready(spark, explanations_path(spark, source_dir)):
+        return stored_explanations(spark, source_dir).join(rows.select("claim_id"), on="claim_id")
+    return explained(spark, source_dir, rows)
+
+
 def feature_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact tree Shapley value per claim and feature, with the bias, for every scorable claim."""
-    return explained(spark, source_dir).filter(F.col("contributions").isNotNull()) \
+    return stored_explanations(spark, source_dir).filter(F.col("contributions").isNotNull()) \
         .select("claim_id", "contributions", "bias")
 
 
 def explain_all_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score and explain every claim and replace the gold_claim_explanations table."""
-    out = explained(spark, source_dir).select("claim_id", *M.risk_columns(rounded=False), "reason_1", "reason_2")
+    out = stored_explanations(spark, source_dir).select("claim_id", *M.risk_columns(rounded=False),
+                                                        "reason_1", "reason_2")
     return publish(out, source_dir, "gold", "gold_claim_explanations")
 
 
 def reason_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-risk claims per ordered pair of top reasons: the distinct policy searches to run."""
-    ex = explained(spark, source_dir).filter(F.col("probability_raw") >= 0.5)
+    ex = stored_explanations(spark, source_dir).filter(F.col("probability_raw") >= 0.5)
     return (ex.groupBy("reason_1", "reason_2").agg(F.count(F.lit(1)).alias("claims"))
               .withColumn("query_text", F.concat_ws(". ", "reason_1", "reason_2"))
               .select("reason_1", "reason_2", "query_text", "claims"))

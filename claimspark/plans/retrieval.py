@@ -68,6 +68,6 @@ def nearest_vectors(spark: SparkSession, source_dir: str, k: int = 3) -> DataFra
 
 def attach_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy source and passage for every high-risk claim, matched on its two reasons."""
-    high = models.explained(spark, source_dir).filter(F.col("probability_raw") >= 0.5)
+    high = models.stored_explanations(spark, source_dir).filter(F.col("probability_raw") >= 0.5)
     return policy.attach_policy(high, policy_hits(spark, source_dir)).select(
         "claim_id", "reason_1", "reason_2", "policy_violated", "policy_text")

@@ -23,7 +23,7 @@ def triage_frame(spark: SparkSession, source_dir: str, features: DataFrame | Non
         .checkpoint(eager=True)
     low = triage.low_risk_results(scored.filter(F.col("probability_raw") < 0.5))
     high_rows = scored.filter(F.col("probability_raw") >= 0.5)
-    explained = models.explained(spark, source_dir, high_rows)
+    explained = models.explained_rows(spark, source_dir, high_rows)
     with_policy = policy.attach_policy(explained, policy_hits(spark, source_dir))
     high = triage.high_risk_results(with_policy)
     return triage.with_recommendations(failed.unionByName(low).unionByName(high))

@@ -1,0 +1,44 @@
+"""Stored layers are reused while the inputs stay the same and rebuilt when an input table changes."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from claimspark.plans.layers import (
+    CLAIM_INPUTS,
+    build_gold_features,
+    build_silver,
+    gold_base_from,
+    input_fingerprint,
+)
+from claimspark.operators import features
+from tests.compare import rows_of
+
+
+def _fresh_gold(spark, folder):
+    return features.gold_claim_features(gold_base_from(build_silver(spark, folder)))
+
+
+def test_gold_is_rebuilt_after_an_input_changes(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="claimspark-layers-")
+    for name in CLAIM_INPUTS:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    before = input_fingerprint(spark, folder)
+    first = build_gold_features(spark, folder)
+    assert rows_of(first) == rows_of(_fresh_gold(spark, folder))
+    assert input_fingerprint(spark, folder) == before
+    assert sorted(build_gold_features(spark, folder).inputFiles()) == sorted(first.inputFiles())
+
+    claims = spark.read.parquet(f"{sf001}/claim_records.parquet")
+    hot = claims.groupBy("provider_id").count().orderBy(F.desc("count"), "provider_id").first()["provider_id"]
+    claims.filter(F.col("provider_id").isNull() | (F.col("provider_id") != hot)) \
+          .write.mode("overwrite").parquet(os.path.join(folder, "claim_records.parquet"))
+
+    assert input_fingerprint(spark, folder) != before
+    second = build_gold_features(spark, folder)
+    assert rows_of(second) == rows_of(_fresh_gold(spark, folder))
+    assert second.count() < first.count()
