@@ -1,4 +1,4 @@
-"""The triage result meets its per-outcome contract on the smallest table folder."""
+"""Every triage outcome carries the fields it promises, on the smallest table folder."""
 
 from __future__ import annotations
 
