@@ -8,7 +8,9 @@ returns it read back, which also cuts the lineage for later steps.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
+from functools import lru_cache
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,16 +81,32 @@ def input_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ..
     return h.hexdigest()[:16]
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A hash of this package's source files, so a changed job never reuses a layer built by older code."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for base, dirs, files in os.walk(root):
+        dirs.sort()
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                full = os.path.join(base, name)
+                h.update(os.path.relpath(full, root).encode("utf-8"))
+                with open(full, "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()[:16]
+
+
 def layer_path(spark: SparkSession, source_dir: str, name: str, inputs: tuple[str, ...] = CLAIM_INPUTS,
                depends_on: str = "") -> str:
     """Where layer ``name`` of the current inputs is stored.
 
     ``inputs`` names the raw tables the layer reads; ``depends_on`` names
-    anything else it depends on (such as a model version).
+    anything else it depends on (such as a model version). The key also
+    covers the package's code.
     """
-    key = input_fingerprint(spark, source_dir, inputs)
-    if depends_on:
-        key = hashlib.sha1(f"{key}|{depends_on}".encode("utf-8")).hexdigest()[:16]
+    fingerprint = input_fingerprint(spark, source_dir, inputs)
+    key = hashlib.sha1(f"{fingerprint}|{code_version()}|{depends_on}".encode("utf-8")).hexdigest()[:16]
     return f"{dataset_dir(spark, source_dir)}/layers/{name}-{key}"
 
 
