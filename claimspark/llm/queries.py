@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.llm.archive import archived
+from claimspark.llm.fingerprints import edit_sensitivity
+from claimspark.llm.licences import find_notices
+from claimspark.llm.maintext import extracted
 from claimspark.llm.mixing import Mix
 from claimspark.llm.neardups import near_duplicates
 from claimspark.llm.packing import pack_documents
 from claimspark.llm.pseudonyms import pseudonyms
+from claimspark.llm.topk import top_inner_products, whole_numbers
 from claimspark.llm.toxicity import fit_severity, severity
 from claimspark.session import ship_package
 from claimspark.sources.tables import read_table
@@ -52,3 +57,35 @@ def toxic_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_severity(docs, read_table(spark, source_dir, "labels"), grade="toxic", split_top=True)
     return docs.select("doc_id", severity(model, F.col("text")).alias("s")) \
         .select("doc_id", "s.*", (F.col("s.toxic_probability") > 0.5).alias("toxic"))
+
+
+def nearest_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all other vectors, in whole 256ths."""
+    rows = read_table(spark, source_dir, "embeddings") \
+        .select(F.col("vec_id").alias("id"), whole_numbers(F.col("embedding")).alias("vector"))
+    return top_inner_products(rows.filter(F.col("id") % 50 == 0), rows, 5) \
+        .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence notice in the documents, and where it stands."""
+    return find_notices(read_table(spark, source_dir, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fingerprint of every document and of an edited copy, with their likeness."""
+    return edit_sensitivity(read_table(spark, source_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    ship_package(spark)
+    pages = read_table(spark, source_dir, "pages")
+    return pages.select("page_id", "url", extracted(F.col("html")).alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as a capture of a web archive that is written, read back and indexed."""
+    return archived(read_table(spark, source_dir, "pages")) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
