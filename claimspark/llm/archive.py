@@ -92,8 +92,11 @@ def write_archive(pages: DataFrame, target: str, page_id: str = "page_id", url:
     total = sums.agg(F.sum("bytes")).first()[0] or 0
     first = sums.filter(F.col("bytes") >= shortest).groupBy("digest") \
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
-    told = rows.withColumn("digest", F.sha2("html", 256)).repartition(total // FILE_BYTES + 1, "page_id") \
-        .join(first, "digest", "left").withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
+    again = sums.join(first, "digest").filter("first <> page_id") \
+        .select("page_id", "digest", F.col("first").alias("refers_to")).distinct()
+    # The texts move once, to files of about the same size; the join keeps that layout.
+    told = rows.withColumn("digest", F.sha2("html", 256)) \
+        .repartition(total // FILE_BYTES + 1, "page_id", "digest").join(again, ["page_id", "digest"], "left")
     archive = Archive(f"{target}/files", f"{target}/blocks", f"{target}/directory")
     told.select(_record(F.col("html")).alias("value")).write.option("lineSep", END).text(archive.files)
     _write_index(spark, archive)
