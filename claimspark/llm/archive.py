@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm.common import scratch_path
+from claimspark.llm.common import scratch_path, stored
 from claimspark.session import ship_package
 
 SHORTEST_SHARED = 100
@@ -89,16 +89,17 @@ def write_archive(pages: DataFrame, target: str, page_id: str = "page_id", url:
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
                         F.coalesce(F.col(html), F.lit("")).alias("html"))
     sums = rows.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("bytes"))
-    total = sums.agg(F.sum("bytes")).first()[0] or 0
+    total = sums.agg(F.count("*").alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).first()
+    records = max(1, total["n"] * FILE_BYTES // max(total["bytes"], FILE_BYTES))
     first = sums.filter(F.col("bytes") >= shortest).groupBy("digest") \
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
     again = sums.join(first, "digest").filter("first <> page_id") \
         .select("page_id", "digest", F.col("first").alias("refers_to")).distinct()
-    # The texts move once, to files of about the same size; the join keeps that layout.
-    told = rows.withColumn("digest", F.sha2("html", 256)) \
-        .repartition(total // FILE_BYTES + 1, "page_id", "digest").join(again, ["page_id", "digest"], "left")
+    # Stored first, so that its size is known: unless pages repeat a lot, their texts needn't move for this join.
+    told = rows.withColumn("digest", F.sha2("html", 256)).join(stored(again, "revisits"), ["page_id", "digest"], "left")
     archive = Archive(f"{target}/files", f"{target}/blocks", f"{target}/directory")
-    told.select(_record(F.col("html")).alias("value")).write.option("lineSep", END).text(archive.files)
+    told.select(_record(F.col("html")).alias("value")) \
+        .write.option("lineSep", END).option("maxRecordsPerFile", records).text(archive.files)
     _write_index(spark, archive)
     return archive
 
@@ -168,9 +169,9 @@ def _expanded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def captures(spark: SparkSession, archive: Archive) -> DataFrame:
     """All captures of the index; a revisit has the payload length of the page that it refers to."""
     listed = spark.read.parquet(archive.blocks).select("block").mapInPandas(_expanded, CAPTURE)
-    stored = spark.read.parquet(archive.blocks).select("block").mapInPandas(_expanded, CAPTURE) \
+    full = spark.read.parquet(archive.blocks).select("block").mapInPandas(_expanded, CAPTURE) \
         .filter("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full")).distinct()
-    revisits = listed.filter("record_type = 'revisit'").join(stored, "refers_to") \
+    revisits = listed.filter("record_type = 'revisit'").join(full, "refers_to") \
         .withColumn("payload_bytes", F.col("full")).select(*listed.columns)
     return listed.filter("record_type = 'response'").unionByName(revisits)
 
