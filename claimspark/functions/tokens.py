@@ -30,7 +30,10 @@ def token_identity(authorization: Column | str) -> Column:
     well_formed = (F.size(parts) == 3) & payload.rlike(r"^[A-Za-z0-9_-]*$") & (F.length(payload) % 4 != 1)
     raw = F.when(well_formed, F.try_to_binary(b64, F.lit("base64")))
     text = raw.cast("string")
-    is_json_object = F.coalesce(F.size(F.json_object_keys(text)) > 0, F.lit(False))
+    # Inside brackets, text that goes on after its first value is either no JSON or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_json_object = alone & F.coalesce(F.size(F.json_object_keys(text)) > 0, F.lit(False))
     ok = raw.isNotNull() & F.is_valid_utf8(text) & is_json_object
     fields = F.from_json(text, _PAYLOAD_SCHEMA)
     status = (

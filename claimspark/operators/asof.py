@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 
 def latest_before(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
-                  right_order: Sequence[Column], payload: Sequence[str], out: str = "_match",
+                  right_order: Sequence[Column], payload: Sequence[str], left_id: str, out: str = "_match",
                   bucket_seconds: int = 30 * 86400) -> DataFrame:
     """Add struct column ``out`` holding ``payload`` of the deciding right row, or null.
 
     The deciding row has the same ``keys`` (null keys never match), a time
     at or before the left row's, and the largest ``(right_time,
     *right_order)``; ``right_order`` breaks ties among rows of equal time.
+    ``left_id`` names a left column that is never null and never repeats; the
+    match comes back to its row by it.
     """
     rank = F.struct(F.unix_micros(F.col(right_time)).alias("_t"),
                     *[c.alias(f"_o{i}") for i, c in enumerate(right_order)],
@@ -39,14 +41,13 @@ def latest_before(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
         return F.floor(F.unix_seconds(F.col(t)) / F.lit(bucket_seconds))
 
     lkeys = [F.col(k) for k in keys]
+    right = right.dropna(subset=list(keys))
     rcols = right.select(*lkeys, bucket(right_time).alias("_b"), F.unix_micros(F.col(right_time)).alias("_ts"),
                          F.lit(0).alias("_side"), rank.alias("_r"))
-    left_id = "_left_row"
-    lrows = left.withColumn(left_id, F.monotonically_increasing_id())
-    lcols = lrows.select(*lkeys, bucket(left_time).alias("_b"), F.unix_micros(F.col(left_time)).alias("_ts"),
+    lcols = left.select(*lkeys, bucket(left_time).alias("_b"), F.unix_micros(F.col(left_time)).alias("_ts"),
                          F.lit(1).alias("_side"), F.lit(None).cast(rcols.schema["_r"].dataType).alias("_r"),
                          F.col(left_id))
-    timeline = rcols.withColumn(left_id, F.lit(None).cast("bigint")).unionByName(lcols)
+    timeline = rcols.withColumn(left_id, F.lit(None).cast(left.schema[left_id].dataType)).unionByName(lcols)
     w = (Window.partitionBy(*keys, "_b").orderBy("_ts", "_side", "_r")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = (timeline.withColumn("_within", F.last("_r", ignorenulls=True).over(w))
@@ -61,7 +62,6 @@ def latest_before(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
                .withColumn("_earlier", F.max("_best").over(wb)).select(*keys, "_b", "_earlier"))
     matched = within.join(earlier, on=[*keys, "_b"], how="left") \
         .select(left_id, F.coalesce("_within", "_earlier").alias("_m"))
-    # Rows with a null key never reach a match; they keep a null result.
-    result = lrows.join(matched, on=left_id, how="left")
+    result = left.join(matched, on=left_id, how="left")
     return result.withColumn(out, F.when(F.col("_m").isNotNull(),
-                                         F.struct(*[F.col("_m")[p].alias(p) for p in payload]))).drop("_m", left_id)
+                                         F.struct(*[F.col("_m")[p].alias(p) for p in payload]))).drop("_m")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 QUARANTINE_REASON = "Null in mandatory field"
@@ -17,6 +17,11 @@ def any_null(cols: Iterable[str]) -> Column:
     return cond
 
 
+def run_time(spark: SparkSession) -> Column:
+    """The present time as one fixed value, however often and by how many writes it is used."""
+    return F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+
+
 def quarantine_rows(df: DataFrame, mandatory: Sequence[str], now: Column | None = None) -> DataFrame:
     """Rows with a null in any mandatory column, with reason and quarantine time.
 

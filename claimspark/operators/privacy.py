@@ -53,7 +53,7 @@ def consent_decisions(accesses: DataFrame, consents: DataFrame) -> DataFrame:
     return latest_before(
         accesses, consents, keys=["patient_id", "recipient"], left_time="accessed_at", right_time="decided_at",
         right_order=[(F.col("decision") == "refused").cast("int"), F.col("consent_id")],
-        payload=["consent_id", "decision"], out="_consent")
+        payload=["consent_id", "decision"], left_id="access_id", out="_consent")
 
 
 def share_status(decision: F.Column) -> F.Column:
@@ -85,14 +85,13 @@ def disclosure_log(accesses: DataFrame, records: DataFrame, permissions: DataFra
             .join(known, on="patient_id", how="left")
             .filter(~((F.col("action") == "view") & F.col("_known").isNull()))
             .join(roles, on="role", how="left"))
-    decided = consent_decisions(rows, consents)
+    shares = consent_gate(accesses, consents).select("access_id", F.col("status").alias("_share"))
+    decided = rows.join(shares, on="access_id", how="left")
     view_blocked = F.col("_role_ok").isNull() | (
         (F.col("role") == "Patient") & ~F.col("user_patient_id").eqNullSafe(F.col("patient_id")))
-    share = F.col("_consent.decision")
     status = (F.when(F.col("action") == "view", F.when(view_blocked, F.lit("blocked")).otherwise(F.lit("allowed")))
                .when(F.col("action") == "share",
-                     F.when(share == "granted", F.lit("allowed")).when(share == "refused", F.lit("blocked"))
-                      .otherwise(F.lit("consent")))
+                     F.when(F.col("_share") == "pending", F.lit("consent")).otherwise(F.col("_share")))
                .when(F.col("action") == "amend_request", F.lit("consent"))
                .when(F.col("action") == "notice_ack", F.lit("allowed")))
     return decided.select("access_id", F.col("accessed_at").alias("time"), "user_name", "role", "patient_id",

@@ -53,12 +53,13 @@ def requested_claim_ids(requests: DataFrame) -> DataFrame:
 
 
 def request_errors(requests: DataFrame) -> DataFrame:
-    """Requests whose IDs came as a file that has no 'claim_id' column or no IDs, with the error."""
-    uploads = requests.filter(F.col("claim_ids").isNull())
+    """Requests without IDs, with the error: an empty list, or a file with no 'claim_id' column or no IDs."""
+    uploads = requests.filter(F.col("claim_ids").isNull() | (F.size("claim_ids") == 0))
     missing_col = F.col("upload_csv").isNull() | (upload_id_column(F.col("upload_csv")) == 0)
     return uploads.select(
         "request_id",
-        F.when(missing_col, F.lit("CSV has no claim_id column"))
+        F.when(F.size("claim_ids") == 0, F.lit("Request has no claim IDs"))
+         .when(missing_col, F.lit("CSV has no claim_id column"))
          .when(F.size(upload_ids(F.col("upload_csv"))) == 0, F.lit("CSV has no claim IDs")).alias("error"),
     ).filter(F.col("error").isNotNull())
 

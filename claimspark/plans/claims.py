@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import cleaning, features, quality, rules
+from claimspark.operators.common import run_time
 from claimspark.plans.layers import build_gold_base, build_gold_features, build_silver, publish, raw
 
 
@@ -17,7 +18,7 @@ def quarantine_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider, diagnosis and cost rows lacking a mandatory field, one quarantine table per entity."""
-    now = F.current_timestamp()
+    now = run_time(spark)
     parts = []
     for spec, table in ((cleaning.PROVIDERS, "provider_records"), (cleaning.DIAGNOSIS, "diagnosis_codes"),
                         (cleaning.COSTS, "procedure_costs")):

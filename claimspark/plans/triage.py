@@ -11,6 +11,7 @@ from claimspark.plans import models
 from claimspark.plans.layers import CLAIM_INPUTS, build_gold_features, publish, raw, stored_layer
 from claimspark.plans.retrieval import policy_hits
 from claimspark.session import run_dir
+from claimspark.sources.landed import csv_options, restore_empty
 
 
 def triage_frame(spark: SparkSession, source_dir: str, features: DataFrame | None = None) -> DataFrame:
@@ -78,7 +79,8 @@ def export_results_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     out = run_dir(spark, source_dir, "export-csv")
     triage.export_csv_frame(triage_results(spark, source_dir)).write.mode("overwrite") \
         .option("header", "true").option("quoteAll", "true").option("escape", '"').csv(out)
-    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(out)
+    back = spark.read.options(**csv_options(rescue=False)).csv(out)
+    return restore_empty(back, back.columns)
 
 
 def requested_claim_ids(spark: SparkSession, source_dir: str) -> DataFrame:
