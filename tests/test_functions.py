@@ -116,7 +116,7 @@ def test_requested_ids_from_lists_and_uploads(spark):
     assert got == [(1, 1, "A1"), (1, 2, " a2 "), (1, 3, "A1"), (1, 4, ""),
                    (2, 1, "C1"), (2, 2, "C2"), (2, 3, "C1"), (4, 1, "D7")]
     errors = {r["request_id"]: r["error"] for r in requests.request_errors(df).collect()}
-    assert errors == {3: "CSV has no claim_id column", 5: "CSV has no claim_id column"}
+    assert errors == {3: "CSV has no claim_id column", 5: "CSV has no claim_id column", 6: "Request has no claim IDs"}
 
 
 def test_result_summary_counts_other_levels_as_rule_failures(spark):
