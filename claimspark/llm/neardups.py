@@ -12,9 +12,12 @@ by which all slots of a document are likely to be hit; if one isn't, the
 bound is raised.
 
 Candidates. Documents that agree in all slots of a band of the signature
-meet in a bucket. Pairs within a bucket are never listed: the few members
-that meet most others in all of their buckets are its centres, and every
-member is compared with them. Comparison counts the runs of whole texts.
+meet in a bucket. Pairs within a bucket are never listed. A few members,
+its centres, are compared with all others that don't share their class yet,
+and then leave the bucket. This repeats with more centres until the members
+left in every bucket are of one class, so that no link between classes is
+missed. Pairs whose signatures agree in too few slots are dismissed; for the
+others, the runs of the whole texts are counted.
 """
 
 from __future__ import annotations
@@ -86,13 +89,32 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for doc, text in zip(batch["id"], batch["text"], strict=True):
             if text is None:
-                out.append((doc, doc, 0, 0, []))
+                out.append((doc, doc, 0, 0, b"", []))
                 continue
             runs, counts = shingle_counts(text, WORDS)
             same = xxhash.xxh3_128_digest(runs.tobytes() + counts.tobytes() if len(runs) else text.encode("utf-8", "replace"))
             k1, k2 = np.frombuffer(same, np.int64)
-            out.append((doc, k1, k2, counts.sum(), band_keys(bag_signature(runs, counts)) if len(runs) else []))
-        yield pd.DataFrame(out, columns=["id", "k1", "k2", "size", "bands"])
+            signature = bag_signature(runs, counts) if len(runs) else np.empty(0)
+            out.append((doc, k1, k2, counts.sum(), mix64(signature.view(np.uint64)).astype(np.uint8).tobytes(),
+                        band_keys(signature) if len(runs) else []))
+        yield pd.DataFrame(out, columns=["id", "k1", "k2", "size", "slots", "bands"])
+
+
+def slots_needed(similarity: float, slots: int = BANDS * BAND_SLOTS) -> int:
+    """Slots in which two signatures agree at least if their documents are ``similarity`` alike.
+
+    The number is 4.5 standard deviations below the expected one; about one pair in 100,000 has fewer.
+    """
+    return int(slots * similarity - 4.5 * (slots * similarity * (1 - similarity)) ** 0.5)
+
+
+def _compare_signatures(needed: int):
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[side]), np.uint8).reshape(len(batch), -1) for side in ("slots_a", "slots_b"))
+            yield batch.loc[(a == b).sum(axis=1) >= needed, ["a", "b"]]
+
+    return check
 
 
 @lru_cache(maxsize=64)
@@ -123,34 +145,72 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(rows.mapInPandas(_sign, "id long, k1 long, k2 long, size long, bands array<long>"), "signatures")
+    signed = stored(rows.mapInPandas(_sign, "id long, k1 long, k2 long, size long, slots binary, bands array<long>"), "signatures")
     same = signed.groupBy("k1", "k2").agg(F.min("id").alias("first"))
     entries = signed.join(same.select(F.col("first").alias("id")).distinct(), "id", "left_semi") \
         .select("id", "size", F.explode("bands").alias("band"))
     busy = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    met = stored(entries.join(busy, "band"), "buckets")
-    links = stored(_linked(rows, _candidates(met, similarity), similarity), "links")
-    classes = connected(links)
+    classes = bucket_classes(rows, signed, stored(entries.join(busy, "band"), "buckets"), similarity)
     return (signed.select("id", "k1", "k2").join(same, ["k1", "k2"])
             .join(classes.withColumnRenamed("id", "first"), "first", "left")
             .groupBy("id").agg(F.min(F.coalesce("class_id", "first")).alias("class_id"))
             .withColumnRenamed("id", doc_id))
 
 
-def _candidates(met: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of each bucket's members with its centres, without those whose sizes rule them out."""
+def bucket_classes(rows: DataFrame, signed: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
+    """``(id, class_id)`` of the ids with links, from the buckets ``met(id, size, band, n)``."""
+    slots = signed.select("id", "slots")
+    met = met.withColumn("class_id", F.col("id")).withColumn("kin", F.lit(1).cast("long"))
+    count, classes, tried = CENTRES, None, None
+    while True:
+        centres = stored(_centres(met, count), "centres")
+        pairs = _candidates(met, centres, similarity)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = (pairs.join(slots.select(F.col("id").alias("a"), F.col("slots").alias("slots_a")), "a")
+                 .join(slots.select(F.col("id").alias("b"), F.col("slots").alias("slots_b")), "b")
+                 .mapInPandas(_compare_signatures(slots_needed(similarity)), "a long, b long"))
+        pairs = stored(pairs, "pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        links = stored(_linked(rows, pairs, similarity), "links")
+        if classes is None:
+            classes = connected(links)
+        elif not links.isEmpty():
+            classes = connected(links.union(classes))
+        met = stored(_unsettled(met, centres, classes), "buckets")
+        if met.isEmpty():
+            return classes
+        count *= 4
+
+
+def _centres(met: DataFrame, count: int) -> DataFrame:
+    """``count`` members of each bucket: those of its rarest classes, then those that meet most others in all buckets."""
     meetings = met.groupBy("id").agg(F.sum("n").alias("meetings"))
-    order = Window.partitionBy("band").orderBy(F.desc("meetings"), "id")
-    centres = (met.join(meetings, "id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= CENTRES)
-               .select("band", F.col("id").alias("centre"), F.col("size").alias("centre_size")))
-    return (met.join(centres, "band").filter("id <> centre")
+    order = Window.partitionBy("band").orderBy("kin", F.desc("meetings"), "id")
+    return (met.join(meetings, "id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count)
+            .select("band", F.col("id").alias("centre"), F.col("size").alias("centre_size"),
+                    F.col("class_id").alias("centre_class")))
+
+
+def _candidates(met: DataFrame, centres: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each bucket's members with its centres of other classes, without those whose sizes rule them out."""
+    return (met.join(centres, "band").filter("class_id <> centre_class")
             .filter(F.least("size", "centre_size") >= F.lit(similarity) * F.greatest("size", "centre_size"))
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def _unsettled(met: DataFrame, centres: DataFrame, classes: DataFrame) -> DataFrame:
+    """The buckets without their centres, if the members left are of several classes."""
+    left = (met.select("id", "size", "band", "n")
+            .join(centres.select("band", F.col("centre").alias("id")), ["band", "id"], "left_anti")
+            .join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
+    kin = left.groupBy("band", "class_id").agg(F.count("*").alias("kin"))
+    several = kin.groupBy("band").agg(F.count("*").alias("classes")).filter("classes > 1").select("band")
+    return left.join(several, "band", "left_semi").join(kin, ["band", "class_id"]).select("id", "size", "band", "n", "class_id", "kin")
+
+
 def _linked(rows: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are alike."""
-    pairs = stored(pairs, "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = stored(rows.join(ids, "id", "left_semi"), "texts")
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")

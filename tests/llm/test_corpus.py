@@ -65,6 +65,17 @@ def test_near_duplicates_are_those_of_all_pairs(docs, none):
     assert neardups.near_duplicates(none).count() == 0
 
 
+def test_links_between_members_that_are_no_centres_are_found(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 100) for _ in range(40)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(40, " ".join(texts[30] + ["more"])), (41, " ".join(texts[39] + ["more"]))]
+    made = spark.createDataFrame(rows, "id long, text string")
+    signed = made.mapInPandas(neardups._sign, "id long, k1 long, k2 long, size long, slots binary, bands array<long>").checkpoint()
+    bucket = signed.select("id", "size", F.lit(1).cast("long").alias("band"), F.lit(42).cast("long").alias("n"))
+    got = {r["id"]: r["class_id"] for r in neardups.bucket_classes(made, signed, bucket, 0.8).collect()}
+    assert got == {30: 30, 40: 30, 39: 39, 41: 39} or got == {40: 30, 41: 39}
+
+
 def test_signatures_agree_as_often_as_multisets_overlap():
     rng = np.random.default_rng(3)
     share = []
