@@ -61,7 +61,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
                descending: Sequence[bool] | None = None) -> DataFrame:
     """One row per key: the first by ``order`` (ascending, nulls last).
 
-    Runs as a hash aggregate of ``min(struct(order..., row))`` so each map
+    Runs as a sort-based aggregate of ``min(struct(order..., row))`` so each map
     task keeps only its best row per key before the shuffle; a hot key costs
     one row per task, not one task holding all of its rows.
     """

@@ -225,7 +225,9 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(BASELINE_NAME).alias("model_name"), F.lit(M.params_json(M.LOGISTIC_PARAMS)).alias("params"),
         F.lit(len(M.BASELINE_FEATURES)).alias("n_features"), F.lit(True).alias("leaky"),
         "roc_auc", "accuracy", "weighted_precision", "weighted_recall")
-    served = evaluate_classifier(spark, source_dir).select(
+    model, _ = served_model(spark, source_dir)
+    _, _, _, frame = _prepared(spark, source_dir)
+    served = M.evaluate_scores(M.score_claims(frame.filter(F.col("split") == "test"), model)).select(
         F.lit(MODEL_NAME).alias("model_name"), F.lit(M.params_json(M.GBT_PARAMS)).alias("params"),
         F.lit(len(M.SERVED_FEATURES)).alias("n_features"), F.lit(False).alias("leaky"),
         "roc_auc", "accuracy", "weighted_precision", "weighted_recall")

@@ -47,8 +47,8 @@ def build_policy_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def policy_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The policy index prepared for search (built from the policy files of this folder)."""
-    return vectors.prepare_index(retrieval.build_policy_index(_documents(spark, source_dir)), "embedding")
+    """The policy index, built from the policy files of this folder."""
+    return retrieval.build_policy_index(_documents(spark, source_dir))
 
 
 def policy_hits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,12 +58,8 @@ def policy_hits(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """For every embedding, its k nearest other embeddings by cosine, ties to the smaller id."""
     emb = raw(spark, source_dir, "embeddings").select("vec_id", "embedding")
-    index = vectors.prepare_index(emb, "embedding")
-    found = vectors.top_k_cosine(spark, emb, "vec_id", "embedding", index, "embedding", ["vec_id"], k,
-                                 exclude_same_id="vec_id")
-    ids = index.select(F.col("_row").alias("match_row"), F.col("vec_id").alias("neighbour_id"))
-    return found.join(ids, on="match_row").select(
-        F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "similarity")
+    found = vectors.top_k_cosine(emb, "vec_id", "embedding", emb, "embedding", ["vec_id"], k, exclude_same_id="vec_id")
+    return found.select(F.col("query_id").alias("vec_id"), "rank", F.col("vec_id").alias("neighbour_id"), "similarity")
 
 
 def attach_policy(spark: SparkSession, source_dir: str) -> DataFrame:
