@@ -37,43 +37,59 @@ from claimspark.session import ship_package
 WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SLOTS = 25, 5
 CENTRES = 3
+#: Distinct runs whose documents are signed together.
+TOGETHER = 400_000
+SIGNED = ["id", "k1", "k2", "size", "slots", "bands"]
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
     return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
 
-def bag_signature(hashes: np.ndarray, counts: np.ndarray, slots: int = BANDS * BAND_SLOTS) -> np.ndarray:
-    """Time of the first hit of each slot, for a multiset of hashes that isn't empty."""
-    parts, level, some, many = [(hashes, counts, np.zeros(len(hashes)), np.ones(len(hashes)))], 1, hashes, counts
-    while (more := many > level).any():
-        some, many = some[more], many[more]
-        edge = np.full(len(some), float(level))
-        parts.append((mix64(some + np.uint64(level)), many, edge, edge))
-        level *= 2
-    seeds, count, floor, span = (np.concatenate(column) for column in zip(*parts, strict=True))
-    bound = (np.log(slots) + 3) / counts.sum()
-    while True:
-        first = np.full(slots, np.inf)
-        seed, top, low, width, time = seeds, count, floor, span, np.zeros(len(seeds))
-        while len(seed):
-            seed = mix64(seed + np.uint64(0x9E3779B97F4A7C15))
-            time = time - np.log(_uniform(seed)) / (slots * width)
-            early = time < bound
-            seed, top, low, width, time = seed[early], top[early], low[early], width[early], time[early]
-            draw = mix64(seed ^ np.uint64(0xD6E8FEB86659FD93))
-            hit = low + width * _uniform(draw << np.uint64(32)) < top
-            np.minimum.at(first, (draw[hit] >> np.uint64(32)) % np.uint64(slots), time[hit])
-        if np.isfinite(first).all():
-            return first
-        bound *= 2
-
-
-def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One key for each band of the signature; equal keys mean that all slots of the band agree."""
-    keys = np.arange(1, bands + 1, dtype=np.uint64)
-    for column in signature.view(np.uint64).reshape(bands, -1).T:
-        keys = mix64(keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
+def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int = BANDS * BAND_SLOTS) -> np.ndarray:
+    """Time of the first hit of each slot, one row for each bag: hashes and their counts, none of them empty."""
+    sizes = np.array([counts.sum() for _, counts in bags])
+    seeds, counts = (np.concatenate(column) for column in zip(*bags, strict=True))
+    owner = np.repeat(np.arange(len(bags)), [len(hashes) for hashes, _ in bags])
+    first, bounds, missed = np.full((len(bags), slots), np.inf), (np.log(slots) + 3) / sizes, np.ones(len(bags), bool)
+    while missed.any():
+        again = missed[owner]
+        seed, count, home = seeds[again], counts[again], owner[again]
+        _strike(first, seed, count, home, bounds, 0, 1)
+        level = 1
+        while (more := count > level).any():
+            seed, count, home = seed[more], count[more], home[more]
+            _strike(first, mix64(seed + np.uint64(level)), count, home, bounds, level, level)
+            level *= 2
+        missed = ~np.isfinite(first).all(axis=1)
+        bounds = bounds * 2
+    return first
+
+
+def _strike(first: np.ndarray, seed: np.ndarray, count: np.ndarray, owner: np.ndarray, bounds: np.ndarray,
+            floor: int, span: int) -> None:
+    """Note the hits of one band of the weight axis, from ``floor`` up by ``span``, in ``first``."""
+    slots, times = first.shape[1], first.reshape(-1)
+    home, bound, time = owner * slots, bounds[owner], np.zeros(len(seed))
+    while len(seed):
+        seed = mix64(seed + np.uint64(0x9E3779B97F4A7C15))
+        time = time - np.log(_uniform(seed)) / (slots * span)
+        early = np.flatnonzero(time < bound)
+        seed, time, home, bound, count = (column[early] for column in (seed, time, home, bound, count))
+        draw = mix64(seed ^ np.uint64(0xD6E8FEB86659FD93))
+        slot, at = home + ((draw >> np.uint64(32)) % np.uint64(slots)).astype(np.int64), time
+        if floor:
+            hit = floor + span * _uniform(draw << np.uint64(32)) < count
+            slot, at = slot[hit], time[hit]
+        np.minimum.at(times, slot, at)
+
+
+def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
+    """One key for each band of each signature; equal keys mean that all slots of the band agree."""
+    parts = signatures.view(np.uint64).reshape(len(signatures), bands, -1)
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(signatures), 1))
+    for i in range(parts.shape[2]):
+        keys = mix64(keys ^ parts[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
     return keys.view(np.int64)
 
 
@@ -86,18 +102,36 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
+        plain, docs, bags, size = [], [], [], 0
         for doc, text in zip(batch["id"], batch["text"], strict=True):
             if text is None:
-                out.append((doc, doc, 0, 0, b"", []))
+                plain.append((doc, doc, 0, 0, b"", []))
                 continue
             runs, counts = shingle_counts(text, WORDS)
-            same = xxhash.xxh3_128_digest(runs.tobytes() + counts.tobytes() if len(runs) else text.encode("utf-8", "replace"))
-            k1, k2 = np.frombuffer(same, np.int64)
-            signature = bag_signature(runs, counts) if len(runs) else np.empty(0)
-            out.append((doc, k1, k2, counts.sum(), mix64(signature.view(np.uint64)).astype(np.uint8).tobytes(),
-                        band_keys(signature) if len(runs) else []))
-        yield pd.DataFrame(out, columns=["id", "k1", "k2", "size", "slots", "bands"])
+            if not len(runs):
+                plain.append((doc, *_digest(text.encode("utf-8", "replace")), 0, b"", []))
+                continue
+            docs.append((doc, *_digest(runs.tobytes() + counts.tobytes()), counts.sum()))
+            bags.append((runs, counts))
+            size += len(runs)
+            if size >= TOGETHER:
+                yield _signed(docs, bags)
+                docs, bags, size = [], [], 0
+        if docs:
+            yield _signed(docs, bags)
+        yield pd.DataFrame(plain, columns=SIGNED)
+
+
+def _digest(content: bytes) -> np.ndarray:
+    return np.frombuffer(xxhash.xxh3_128_digest(content), np.int64)
+
+
+def _signed(docs: list[tuple], bags: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    signatures = bag_signatures(bags)
+    out = pd.DataFrame(docs, columns=SIGNED[:4])
+    out["slots"] = [row.tobytes() for row in mix64(signatures.view(np.uint64)).astype(np.uint8)]
+    out["bands"] = list(band_keys(signatures))
+    return out
 
 
 def slots_needed(similarity: float, slots: int = BANDS * BAND_SLOTS) -> int:

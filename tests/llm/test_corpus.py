@@ -82,7 +82,7 @@ def test_signatures_agree_as_often_as_multisets_overlap():
     for _ in range(40):
         items = rng.integers(0, 2 ** 63, 60).astype(np.uint64)
         a, b = (np.sort(items[:45]), rng.integers(1, 9, 45)), (np.sort(items[15:]), rng.integers(1, 9, 45))
-        same = (neardups.bag_signature(*a, 500) == neardups.bag_signature(*b, 500)).mean()
+        same = np.equal(*neardups.bag_signatures([a, b], 500)).mean()
         share.append(same - neardups.overlap(a, b))
     assert abs(np.mean(share)) < 0.01
 
