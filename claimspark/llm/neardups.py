@@ -23,7 +23,6 @@ others, the runs of the whole texts are counted.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -151,16 +150,30 @@ def _compare_signatures(needed: int):
     return check
 
 
-@lru_cache(maxsize=64)
-def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_counts(text, WORDS)
+def numbered(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One hash for each occurrence, so that multisets overlap as these sets do."""
+    parts, turn = [hashes], 1
+    while (more := counts > turn).any():
+        hashes, counts = hashes[more], counts[more]
+        parts.append(mix64(hashes + np.uint64(turn)))
+        turn += 1
+    return np.concatenate(parts)
+
+
+def _number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        runs = [numbered(*shingle_counts(text, WORDS)).tobytes() for text in batch["text"]]
+        yield pd.DataFrame({"id": batch["id"], "runs": runs})
 
 
 def _verify(similarity: float):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            alike = [overlap(_runs(a), _runs(b)) >= similarity
-                     for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
+            alike = []
+            for pair in zip(batch["runs_a"], batch["runs_b"], strict=True):
+                a, b = (np.frombuffer(runs, np.uint64) for runs in pair)
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                alike.append(shared >= similarity * (len(a) + len(b) - shared))
             yield batch.loc[alike, ["a", "b"]]
 
     return check
@@ -214,7 +227,7 @@ def bucket_classes(rows: DataFrame, signed: DataFrame, met: DataFrame, similarit
         met = stored(_unsettled(met, centres, classes), "buckets")
         if met.isEmpty():
             return classes
-        count *= 4
+        count *= 16
 
 
 def _centres(met: DataFrame, count: int) -> DataFrame:
@@ -246,9 +259,9 @@ def _unsettled(met: DataFrame, centres: DataFrame, classes: DataFrame) -> DataFr
 def _linked(rows: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are alike."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stored(rows.join(ids, "id", "left_semi"), "texts")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    runs = stored(rows.join(ids, "id", "left_semi").mapInPandas(_number, "id long, runs binary"), "runs")
+    return (pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), "a")
+            .join(runs.select(F.col("id").alias("b"), F.col("runs").alias("runs_b")), "b")
             .mapInPandas(_verify(similarity), "a long, b long"))
 
 
@@ -260,7 +273,6 @@ def connected(links: DataFrame) -> DataFrame:
     never gathered; only their smallest is computed.
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")).distinct()
-    before = None
     while True:
         both = edges.union(edges.select("low", "id"))
         least = both.groupBy("id").agg(F.min("low").alias("least"))
@@ -270,10 +282,11 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("id").agg(F.min("low").alias("least"))
         small = large.join(least, "id").filter("low <> least").select(F.col("low").alias("id"), F.col("least").alias("low"))
         edges = stored(small.union(least.select("id", F.col("least").alias("low"))).distinct(), "stars")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "low"))).first()
-        if now == before:
+        ends = edges.select("id", F.lit(1).alias("up"), F.lit(0).alias("down")) \
+            .union(edges.select("low", F.lit(0), F.lit(1)))
+        linked = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if linked.filter("up > 1 or up = 1 and down = 1").isEmpty():
             return edges.withColumnRenamed("low", "class_id")
-        before = now
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
