@@ -95,16 +95,16 @@ def card(text: str, key: bytes) -> str | None:
 
 
 def phone(text: str, key: bytes) -> str | None:
-    """Ten-digit numbers whose area and exchange are possible, with or without +1, and other + numbers.
+    """Ten-digit numbers with or without +1, whatever their first digit, and other + numbers.
 
     The country code stays; for other + numbers that is their first group.
     """
     digits = _digits(text)
     if not text.startswith("+") or digits[0] == "1":
         lead, digits = digits[:-10], digits[-10:]
-        if len(digits) != 10 or lead not in ("", "1") or digits[0] < "2":
+        if len(digits) != 10 or lead not in ("", "1"):
             return None
-        number = permute(int(digits), 10 ** 10, key, "phone", lambda n: n >= 2 * 10 ** 9)
+        number = permute(int(digits), 10 ** 10, key, "phone")
         return _refill(text, lead + str(number).zfill(10))
     lead = _digits(re.match(r"\+\d{1,3}", text)[0])
     rest = digits[len(lead):]

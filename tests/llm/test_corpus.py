@@ -109,6 +109,13 @@ def test_pseudonyms_keep_formats_and_links():
         assert pseudonyms.pseudonymise(clean, key) == (clean, 0)
 
 
+def test_phone_numbers_of_any_area_get_pseudonyms():
+    # All numbers are made up.
+    for number in ("+1 (017) 555-7713", "(117) 555-7713", "017-555-7713"):
+        new, n = pseudonyms.pseudonymise(f"call {number}%%", b"made up for the test")
+        assert n == 1 and number not in new and len(new) == len(number) + 7
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(i, 1000, b"k", "t") for i in range(1000)) == list(range(1000))
     assert sorted(mixing.permuted(np.arange(777), 777, 5).tolist()) == list(range(777))
