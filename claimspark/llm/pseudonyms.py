@@ -199,7 +199,7 @@ NUMBERS: tuple[tuple[str, Callable[[str, bytes], str | None]], ...] = (
     (r"\d{4}-\d{1,2}-\d{1,2}(?![\w-])|\d{4}/\d{1,2}/\d{1,2}(?![\w/])|\d{1,2}([-/.])\d{1,2}\1\d{4}(?!\w)", date),
     (r"\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
     (r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", ip_address),
-    (r"\d(?:[ -]?\d){12,18}(?![\w-])", card),
+    (r"\d(?:[ -]?\d){12,18}(?!\w|-[^\W\d])", card),
     (r"\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}(?!\w)|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", phone),
 )
 _COMPILED = [(re.compile(pattern), change) for pattern, change in NUMBERS]
@@ -212,6 +212,23 @@ def _changed(which: int, found: str, key: bytes) -> str | None:
     return _COMPILED[which][1](found, key)
 
 
+def _value_at(which: int, text: str, start: int, end: int, key: bytes) -> tuple[int, str] | None:
+    """End and pseudonym of the longest value of a form at ``start``.
+
+    Digits that follow a value, such as a card's expiry date, can look like a
+    part of it. So what is no value as a whole is tried again up to each
+    separator inside it.
+    """
+    pattern = _COMPILED[which][0]
+    while hit := pattern.match(text, start, end):
+        if (value := _changed(which, hit[0], key)) is not None:
+            return hit.end(), value
+        end = max(text.rfind(c, start + 1, hit.end()) for c in " .-")
+        if end < 0:
+            break
+    return None
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with every value exchanged, and how many there were; a null or empty text stays as it is."""
     if not text or not _MARK.search(text):
@@ -240,10 +257,10 @@ def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
             continue
         at = done
         while (m := _START.search(text, at, start)) is not None:
-            for which, (pattern, _) in enumerate(_COMPILED):
-                if (hit := pattern.match(text, m.start(), start)) and (value := _changed(which, hit[0], key)) is not None:
-                    out += [text[done:hit.start()], value]
-                    done = at = hit.end()
+            for which in range(len(_COMPILED)):
+                if found := _value_at(which, text, m.start(), start, key):
+                    out += [text[done:m.start()], found[1]]
+                    done = at = found[0]
                     count += 1
                     break
             else:

@@ -116,6 +116,15 @@ def test_phone_numbers_of_any_area_get_pseudonyms():
         assert n == 1 and number not in new and len(new) == len(number) + 7
 
 
+def test_values_are_found_before_further_digits():
+    # All values are made up.
+    for value, after in (("4111 1111 1111 1111", " 12/27"), ("4111111111111111", " 123"), ("4111-1111-1111-1111", "-2027-12"),
+                         ("BE68 5390 0754 7034", " EUR 20"), ("+1 (212) 555-0123", " 2024")):
+        new, n = pseudonyms.pseudonymise(value + after, b"made up for the test")
+        assert n == 1 and new.endswith(after) and value not in new
+        assert new == pseudonyms.pseudonymise(value, b"made up for the test")[0] + after
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(i, 1000, b"k", "t") for i in range(1000)) == list(range(1000))
     assert sorted(mixing.permuted(np.arange(777), 777, 5).tolist()) == list(range(777))
