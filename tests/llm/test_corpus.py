@@ -245,6 +245,35 @@ def test_notices_are_found_where_they_stand():
     assert chain == sorted(chain)
 
 
+@pytest.mark.parametrize(("text", "name"), [
+    ("licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("under the GNU Lesser General Public License v3.0", "LGPL-3.0"),
+    ("under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+    ("Licensed under CC BY-ND 3.0", "CC-BY-ND-3.0"),
+    ("released under the BSD 3-Clause License", "BSD-3-Clause"),
+    ("subject to the Mozilla Public License, Version 2.0", "MPL-2.0"),
+    ("licensed under the Apache License, Version 1.1", None),
+])
+def test_versions_and_variants_of_licences_are_told_apart(text, name):
+    hits = licences.Notices(licences.known_notices()).find(f"This work is {text}. More words follow.", 0.85)
+    assert [h[0] for h in hits] == ([name] if name else [])
+
+
+def test_whole_licences_are_covered():
+    known = licences.Notices(licences.known_notices())
+    for path in licences.TEXTS.glob("*.txt"):
+        whole = path.read_text()
+        name, coverage, start, end = max(known.find(f"Some words before. {whole} And some after.", 0.85), key=lambda h: h[3] - h[2])
+        assert (name, coverage) == (path.stem, 1) and end - start > 0.95 * len(whole)
+    # The licence with an additional restriction in its title is another one.
+    other = (licences.TEXTS / "GPL-3.0.txt").read_text().replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)
+    assert "GPL-3.0" not in {h[0] for h in known.find(other, 0.85)}
+
+
 def test_severity_on_held_out_documents(spark):
     rng = random.Random(7)
     rows = []
