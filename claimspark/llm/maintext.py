@@ -4,8 +4,10 @@ Every paragraph passes points for its length and its commas to the elements
 around it, fewer the further out they are. An element's points are
 discounted by the share of its text that stands in links. The element with
 the most points is the article; siblings with enough points, or with long
-text and few links, belong to it. Menus, forms, adverts and the like are
-known by their element, role or class names and never count.
+text and few links, belong to it. Menus, dialogs and the like are known by
+their element or role and never count. Class names and ids are only hints: an
+element named like an advert or a sidebar counts if it holds most of the
+page's paragraphs, and all of them do if little is left without them.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ BLOCKS = frozenset(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}, "head": {"body"},
             "p": BLOCKS - {"option", "optgroup", "caption", "td", "th", "tr", "tbody", "tfoot", "thead"}}
-ASIDE_TAGS = frozenset("nav header footer aside form menu dialog search select button head".split())
+ASIDE_TAGS = frozenset("nav header footer aside menu dialog search select button head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
 #: Words in class names and ids that mark what stands beside the article.
 ASIDE_WORDS = frozenset(
@@ -38,6 +40,10 @@ ASIDE_WORDS = frozenset(
     "commentlist consent cookie cookies disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice overlay pager pagination popup promo promoted promotion recommended related replies reply respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split())
+#: Those among them that mark what readers wrote, which can be longer than the article.
+READERS_WORDS = frozenset("comment comments commentlist disqus replies reply respond".split())
+#: Share of the page's paragraphs below which names have hidden too much.
+LITTLE = 0.25
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"""
                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(hidden)(?![\w-])""")
@@ -45,13 +51,23 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element:
-    """One block element: its parent, the points it got, and the length of its text and links."""
+    """One block element: its parent, the points it got, and the length of its text, links and paragraphs.
 
-    __slots__ = ("tag", "parent", "aside", "points", "chars", "linked")
+    ``named`` holds the words in its names by which it may stand aside.
+    """
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool) -> None:
-        self.tag, self.parent, self.aside = tag, parent, aside
-        self.points, self.chars, self.linked = 0.0, 0, 0
+    __slots__ = ("tag", "parent", "aside", "named", "titled", "points", "chars", "linked", "prose")
+
+    def __init__(self, tag: str, parent: Element | None, aside: bool, named: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
+        self.titled, self.points, self.chars, self.linked, self.prose = False, 0.0, 0, 0, 0
+
+    def around(self) -> Iterator[Element]:
+        """The element itself and all around it, from the inside out."""
+        node: Element | None = self
+        while node is not None:
+            yield node
+            node = node.parent
 
     def within(self, other: Element) -> bool:
         node: Element | None = self
@@ -74,14 +90,29 @@ def _stands_aside(tag: str, attributes: str, parent: Element | None) -> bool:
         name, value = name.lower(), "".join(values)
         if hidden or name == "hidden" or name == "aria-hidden" and value.lower() == "true" \
                 or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I) \
-                or name == "role" and value.lower() in ASIDE_ROLES \
-                or name in ("class", "id") and not ASIDE_WORDS.isdisjoint(w.lower() for w in NAME_WORDS.findall(value)):
+                or name == "role" and value.lower() in ASIDE_ROLES - {"form"}:
             return True
     return False
 
 
-def blocks_of(html: str) -> list[tuple[str, int, Element]]:
-    """The blocks of text outside of what stands aside: text, characters of it in links, and the element around it."""
+def _aside_names(tag: str, attributes: str) -> frozenset[str]:
+    """Words in an element's class names and id that hint at something beside the article; a form is one by its tag."""
+    if tag in ("html", "body", "main", "article"):
+        return frozenset()
+    found = {"form"} if tag == "form" else set()
+    if attributes.strip():
+        for name, *values, _ in ATTRIBUTE.findall(attributes):
+            if name.lower() in ("class", "id", "role"):
+                found.update(w.lower() for w in NAME_WORDS.findall("".join(values)))
+    return ASIDE_WORDS & found
+
+
+def blocks_of(html: str, by_name: bool = True) -> tuple[list[tuple[str, int, Element]], int]:
+    """The blocks of text outside of what stands aside: text, characters of it in links, and the element around it.
+
+    With ``by_name``, parts of a line stand aside by their names too; the
+    second result is how many characters those have.
+    """
     root = Element("html", None, False)
     here, line, linked, in_link, found = root, [], 0, False, []
 
@@ -100,9 +131,12 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
 
     at = 0
     hidden_inline: list[str] = []
+    hidden_by_name, lost = False, 0
     while (m := TOKEN.search(html, at)) is not None:
         if not hidden_inline:
             add(html[at:m.start()])
+        elif hidden_by_name:
+            lost += len(html[at:m.start()].strip())
         at = m.end()
         close, tag, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if not tag:
@@ -122,7 +156,9 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
                 if tag == hidden_inline[0]:
                     hidden_inline = hidden_inline[1:] if close else [tag, *hidden_inline]
             elif not close and (tag == "button" or attributes and _stands_aside(tag, attributes, None)):
-                hidden_inline = [tag]
+                hidden_inline, hidden_by_name = [tag], False
+            elif not close and by_name and attributes and _aside_names(tag, attributes):
+                hidden_inline, hidden_by_name = [tag], True
         else:
             end_block()
             hidden_inline, in_link = [], False
@@ -135,15 +171,46 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
             elif tag not in ("html", "body") or here is root:
                 while here.parent is not None and tag in ENDED_BY.get(here.tag, ()):
                     here = here.parent
-                here = Element(tag, here, _stands_aside(tag, attributes, here))
+                here = Element(tag, here, _stands_aside(tag, attributes, here), _aside_names(tag, attributes))
     add(html[at:])
     end_block()
-    return found
+    return found, lost
+
+
+def _prose(text: str, linked: int, element: Element) -> int:
+    """Characters of a block that is a paragraph by its element or its length, not a list of links."""
+    return len(text) if (element.tag in ("p", "pre", "blockquote") or len(text) >= 80) and linked < 0.5 * len(text) else 0
+
+
+def article_blocks(html: str) -> list[tuple[str, int, Element]]:
+    """The blocks that may belong to the article, judged by elements, roles and names."""
+    blocks, lost = blocks_of(html)
+    for _, _, element in blocks:
+        if element.tag == "h1":
+            for node in element.around():
+                node.titled = True
+
+    def of_readers(element: Element) -> bool:
+        return any(node.named & READERS_WORDS and not node.titled for node in element.around())
+
+    written = [b for b in blocks if not of_readers(b[2])]
+    total = lost
+    for block in written:
+        prose = _prose(*block)
+        total += prose
+        for node in block[2].around() if prose else ():
+            node.prose += prose
+    left = [b for b in written if not any(node.named and 2 * node.prose <= total for node in b[2].around())]
+    if sum(_prose(*b) for b in left) >= LITTLE * total and (total or len(written) == len(blocks)):
+        return left
+    if lost:
+        blocks, _ = blocks_of(html, by_name=False)
+    return [b for b in blocks if not of_readers(b[2])] if total else blocks
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none."""
-    blocks = blocks_of(html or "")
+    blocks = article_blocks(html or "")
     if not blocks:
         return ""
     scored: dict[int, Element] = {}

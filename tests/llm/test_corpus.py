@@ -220,6 +220,20 @@ def test_main_text_leaves_out_what_stands_aside():
     assert [main_text(t) for t in (None, "", "plain", "<!-- x", "<div class=ad>x</div>")] == ["", "", "plain", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'>{}{}</div>",
+    "<div class='elementor-widget-container'>{}</div><div class='elementor-widget-container'>{}</div><p>End</p>",
+    "<form id=aspnetForm>{}{}</form>",
+    "<div><p><span class='widget-text'>{}{}</span></div>",
+    "<div class='has-comments'><h1>Title</h1>{}{}<div class=comments>" + "<p>I, a reader, say this, too." * 90 + "</div></div>",
+])
+def test_main_text_is_found_in_elements_with_misleading_names(page):
+    first, second = "One, two, three and more words. " * 9, "Four, five, six and more words. " * 9
+    marked = (first, second) if "span" in page else (f"<p>{first}</p>", f"<p>{second}</p>")
+    got = main_text("<body><div class=sidebar><p>Read this.</div>" + page.format(*marked))
+    assert first.strip() in got and second.strip() in got and "reader" not in got
+
+
 def test_archive_round_trip(spark, tmp_path):
     same = "<p>" + "é" * 100
     trap = "WARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
