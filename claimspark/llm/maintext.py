@@ -3,8 +3,9 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the further out they are. An element's points are
 discounted by the share of its text that stands in links. The element with
-the most points is the article; siblings with enough points, or with long
-text and few links, belong to it. Menus, dialogs and the like are known by
+the most points is the article or its largest section. What holds it belongs
+to the article too, if it is an article element or its other text has few
+links; so do siblings with enough points or few links. Menus, dialogs and the like are known by
 their element or role and never count. Class names and ids are only hints: an
 element named like an advert or a sidebar counts if it holds most of the
 page's paragraphs, and all of them do if little is left without them.
@@ -44,6 +45,8 @@ ASIDE_WORDS = frozenset(
 READERS_WORDS = frozenset("comment comments commentlist disqus replies reply respond".split())
 #: Share of the page's paragraphs below which names have hidden too much.
 LITTLE = 0.25
+#: Share of links below which text is no list of links.
+FEW_LINKS = 0.25
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"""
                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(hidden)(?![\w-])""")
@@ -208,6 +211,20 @@ def article_blocks(html: str) -> list[tuple[str, int, Element]]:
     return [b for b in blocks if not of_readers(b[2])] if total else blocks
 
 
+def _whole_article(best: Element) -> Element:
+    """The article that the best element is a part of: the nearest article or main element, or the widest container of text."""
+    for tag in ("article", "main"):
+        for node in best.around():
+            if node.tag == tag:
+                return node
+    whole = best
+    for node in best.around():
+        if node.tag in ("html", "body") or node.linked - whole.linked > FEW_LINKS * (node.chars - whole.chars):
+            break
+        whole = node
+    return whole
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none."""
     blocks = article_blocks(html or "")
@@ -217,31 +234,29 @@ def main_text(html: str | None) -> str:
     for text, linked, element in blocks:
         # A paragraph's own element passes its points on; text right inside a container counts for that.
         inner = element.tag in ("p", "pre", "blockquote", "li", "td", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6")
-        node, share = (element.parent if inner and element.parent else element), 1.0
         points = 1 + len(re.findall("[,،、，]", text)) + min(len(text) / 100, 3)
-        while node is not None:
-            node.points += points * share
+        passes_on, share = inner and element.parent is not None, 1.0
+        for node in element.around():
             node.chars += len(text)
             node.linked += linked
-            scored[id(node)] = node
-            node, share = node.parent, share * 0.5
+            if node is not element or not passes_on:
+                node.points += points * share
+                scored[id(node)] = node
+                share *= 0.5
     best = max(scored.values(), key=Element.worth)
     least = max(2.0, 0.2 * best.worth())
-    kept: dict[int, bool] = {}
+    whole = _whole_article(best)
 
-    def belongs(text: str, linked: int, element: Element) -> bool:
-        if element.within(best):
+    def belongs(element: Element) -> bool:
+        if element.within(whole):
             return True
-        node = element
-        while node.parent is not None and node.parent is not best.parent:
-            node = node.parent
-        if node.parent is None or best.parent is None:
+        node = next((n for n in element.around() if n.parent is whole.parent), None)
+        if node is None or whole.parent is None:
             return False
-        if id(node) not in kept:
-            kept[id(node)] = node.tag not in ("p", "h1", "h2", "h3") and node.worth() >= least
-        return kept[id(node)] or node.tag in ("p", "h1", "h2", "h3") and linked < 0.25 * len(text)
+        # Beside the article, a plain container needs points of its own; sections, tables, quotes and the like only few links.
+        return node.worth() >= least or node.tag != "div" and node.linked < FEW_LINKS * node.chars
 
-    return "\n".join(text for text, linked, element in blocks if belongs(text, linked, element))
+    return "\n".join(text for text, linked, element in blocks if belongs(element))
 
 
 def extracted(html: Column) -> Column:

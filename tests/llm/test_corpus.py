@@ -234,6 +234,15 @@ def test_main_text_is_found_in_elements_with_misleading_names(page):
     assert first.strip() in got and second.strip() in got and "reader" not in got
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<div class=post>{}</div>", "{}"])
+def test_main_text_keeps_short_sections_beside_a_long_one(page):
+    long = "".join(f"<p>Paragraph {i}, with some, more, words, and, commas, in, it. {'Text ' * 60}" for i in range(20))
+    rest = "<section><p>Closing words.<p>The end.</section><table><tr><td>Cell</table><blockquote>Quote</blockquote><pre>code</pre><h4>Head</h4>"
+    links = "<ul><li><a href=x>Another page</a><li><a href=y>One more page</a></ul>"
+    got = main_text("<body>" + page.format(f"<section>{long}</section>{rest}") + links).split("\n")
+    assert got[20:] == ["Closing words.", "The end.", "Cell", "Quote", "code", "Head"]
+
+
 def test_archive_round_trip(spark, tmp_path):
     same = "<p>" + "é" * 100
     trap = "WARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
