@@ -150,6 +150,18 @@ def test_mix_meets_targets(docs, none):
     assert mixing.share_targets([100, 10, 10], [1, 2, 3]) == pytest.approx([60, 30, 30])
 
 
+def test_mix_keeps_documents_whole(spark):
+    rng = random.Random(9)
+    texts = {i: " ".join(words(rng, 50 if i % 2 else 700)) + "\n" for i in range(60)}
+    made = spark.createDataFrame([(i, t, "small" if i < 6 else "large") for i, t in texts.items()], "doc_id long, text string, source string")
+    alone = mixing.Mix(made.filter("source = 'large'")).texts().collect()
+    assert {r["doc_id"]: r["text"] for r in alone} == {i: t for i, t in texts.items() if i >= 6} and len(alone) == 54
+    # Between its sources the mix takes passes in part; each has a beginning and an end, which may cut a document.
+    mixed = mixing.Mix(made, {"small": 1, "large": 30}).texts().collect()
+    assert {r["source"] for r in mixed} == {"small", "large"}
+    assert sum(r["text"] != texts[r["doc_id"]] for r in mixed) <= 4 and all(r["text"] in texts[r["doc_id"]] for r in mixed)
+
+
 def test_packing_is_gapless_and_keeps_tokens(docs, none):
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs.filter("doc_id <> 7"), folder).collect()
