@@ -10,6 +10,7 @@ import uuid
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimspark.session import shared_dir
 
@@ -40,6 +41,26 @@ def _remove_scratch() -> None:
             target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+#: Groups with more than one in so many rows are joined in as many parts.
+LARGE, SALTS = 1000, 64
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str) -> DataFrame:
+    """``rows`` joined with the row of ``groups`` that has the same ``key``; null keys match.
+
+    ``size`` holds how many rows each group has. The rows of a large group
+    are dealt to several tasks by their column ``spread``. Fewer than a
+    thousand groups can be large, so their hashes are a short list.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hashed = F.xxhash64(key)
+    large = hashed.isin([r[0] for r in groups.filter(F.col(size) * LARGE > total).select(hashed).collect()])
+    salted = rows.withColumn("_salt", F.when(large, F.pmod(F.xxhash64(spread), F.lit(SALTS))).otherwise(0).cast("int"))
+    everywhere = F.when(large, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    copies = groups.withColumn("_salt", F.explode(everywhere)).withColumnRenamed(key, "_key")
+    return salted.join(copies, (F.col(key).eqNullSafe(F.col("_key"))) & (salted["_salt"] == copies["_salt"])).drop("_salt", "_key")
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` distinct words."""
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.archive import archived
+from claimspark.llm.codes import codebooks_digest, compressed
+from claimspark.llm.common import stored, with_group
 from claimspark.llm.fingerprints import edit_sensitivity
 from claimspark.llm.licences import find_notices
 from claimspark.llm.maintext import extracted
@@ -15,6 +17,8 @@ from claimspark.llm.mixing import Mix
 from claimspark.llm.neardups import near_duplicates
 from claimspark.llm.packing import pack_documents
 from claimspark.llm.pseudonyms import pseudonyms
+from claimspark.llm.ranking import ranked_documents
+from claimspark.llm.recipes import exact_duplicates
 from claimspark.llm.topk import top_inner_products, whole_numbers
 from claimspark.llm.toxicity import fit_severity, severity
 from claimspark.session import ship_package
@@ -89,3 +93,24 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page as a capture of a web archive that is written, read back and indexed."""
     return archived(read_table(spark, source_dir, "pages")) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_for_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays."""
+    return exact_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A short code for every vector, its error, and the error of all vectors with its label."""
+    rows = read_table(spark, source_dir, "embeddings") \
+        .select(F.col("vec_id").alias("id"), "label", whole_numbers(F.col("embedding"), 4096).alias("vector"))
+    codes, codebooks = compressed(rows)
+    codes = stored(codes, "codes")
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    return with_group(codes, labels, "label", "n", "id").select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
