@@ -12,12 +12,14 @@ by which all slots of a document are likely to be hit; if one isn't, the
 bound is raised.
 
 Candidates. Documents that agree in all slots of a band of the signature
-meet in a bucket. Pairs within a bucket are never listed. A few members,
-its centres, are compared with all others that don't share their class yet,
-and then leave the bucket. This repeats with more centres until the members
-left in every bucket are of one class, so that no link between classes is
-missed. Pairs whose signatures agree in too few slots are dismissed; for the
-others, the runs of the whole texts are counted.
+meet in a bucket. Pairs within a bucket are never listed. First, every member
+is compared with the bucket's centre, the one that meets most others in all
+buckets. That settles most buckets: their members are of one class. In the
+others, members outside of the largest class are compared with all others
+within tasks, in blocks of a bounded number of word runs: first by their
+signatures, and then, if those are alike, by the runs of their whole texts.
+A task returns only links that join two classes, so there are fewer links
+than members, and none between classes is missed.
 """
 
 from __future__ import annotations
@@ -27,17 +29,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.common import mix64, shingle_counts, stored
+from claimspark.llm.common import mix64, shingle_counts, stored, with_group
 from claimspark.session import ship_package
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SLOTS = 25, 5
-CENTRES = 3
+#: Runs of the members that are compared within a task, each text counting as so many more.
+BLOCK_RUNS, TEXT_RUNS = 400_000, 400
+#: Slots of two signatures that are compared at a time.
+SLOTS_AT_ONCE = 1 << 24
 #: Distinct runs whose documents are signed together.
 TOGETHER = 400_000
+BLOCK = ["band", "row", "col"]
 SIGNED = ["id", "k1", "k2", "size", "slots", "bands"]
 
 
@@ -162,19 +168,83 @@ def numbered(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        runs = [numbered(*shingle_counts(text, WORDS)).tobytes() for text in batch["text"]]
+        runs = [numbered(*shingle_counts(text, WORDS)).view(np.int64) for text in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "runs": runs})
 
 
-def _verify(similarity: float):
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each group of equal keys, from rows that are sorted by them."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        values = rows[keys].to_numpy()
+        ends = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for first, end in zip([0, *ends[:-1]], ends, strict=False):
+            yield rows.iloc[first:end]
+        rest = rows.iloc[ends[-1] if len(ends) else 0:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _alike_by_signature(needed: int):
+    """The members of each block that may be linked to one of another class."""
+
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            alike = []
-            for pair in zip(batch["runs_a"], batch["runs_b"], strict=True):
-                a, b = (np.frombuffer(runs, np.uint64) for runs in pair)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                alike.append(shared >= similarity * (len(a) + len(b) - shared))
-            yield batch.loc[alike, ["a", "b"]]
+        bands, ids = [], []
+        for block in whole_groups(batches, BLOCK):
+            inner, slots = block["inner"].to_numpy(), np.frombuffer(b"".join(block["slots"]), np.uint8).reshape(len(block), -1)
+            classes, members = block["class_id"].to_numpy(), block["id"].to_numpy()
+            few, all_others = np.flatnonzero(inner), np.flatnonzero(~inner)
+            found = np.zeros(len(block), bool)
+            step = max(1, SLOTS_AT_ONCE // max(1, slots[all_others].size))
+            for at in range(0, len(few), step):
+                some = few[at:at + step]
+                alike = (slots[some][:, None] == slots[all_others]).sum(axis=2) >= needed
+                alike &= classes[some][:, None] != classes[all_others]
+                found[some] |= alike.any(axis=1)
+                found[all_others] |= alike.any(axis=0)
+            ids.append(members[found])
+            bands.append(np.full(found.sum(), block["band"].iat[0]))
+            if len(ids) >= 10_000:
+                yield pd.DataFrame({"band": np.concatenate(bands), "id": np.concatenate(ids)})
+                bands, ids = [], []
+        if ids:
+            yield pd.DataFrame({"band": np.concatenate(bands), "id": np.concatenate(ids)})
+
+    return check
+
+
+def shared_runs(runs: np.ndarray, others: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """How many ``runs`` each of ``size`` texts has; ``others`` holds the sorted runs of all of them, and ``owner`` whose they are."""
+    first, end = np.searchsorted(others, runs, "left"), np.searchsorted(others, runs, "right")
+    counts = end - first
+    places = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts) + np.repeat(first, counts)
+    return np.bincount(owner[places], minlength=size)
+
+
+def _links_between(similarity: float):
+    """Links that join the classes of each block; none if other links join them already."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in whole_groups(batches, BLOCK):
+            few, others = block[block["inner"]], block[~block["inner"]]
+            if few.empty or others.empty:
+                continue
+            runs, ids = np.concatenate(others["runs"].to_list()), others["id"].to_numpy()
+            sizes, order = others["runs"].map(len).to_numpy(), np.argsort(runs, kind="stable")
+            runs, owner = runs[order], np.repeat(np.arange(len(others)), sizes)[order]
+            classes, links = others["class_id"].to_numpy().copy(), []
+            own = dict(zip(few["id"], few["class_id"], strict=True))
+            for member, mine in zip(few["id"], few["runs"], strict=True):
+                shared = shared_runs(mine, runs, owner, len(others))
+                alike = shared >= similarity * (len(mine) + sizes - shared)
+                for i in np.flatnonzero(alike & (classes != own[member])).tolist():
+                    old, new = classes[i], own[member]
+                    if old != new:
+                        links.append((member, ids[i]))
+                        classes[classes == old] = new
+                        own = {k: new if c == old else c for k, c in own.items()}
+            yield pd.DataFrame(links, columns=["a", "b"])
 
     return check
 
@@ -207,62 +277,68 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def bucket_classes(rows: DataFrame, signed: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
     """``(id, class_id)`` of the ids with links, from the buckets ``met(id, size, band, n)``."""
     slots = signed.select("id", "slots")
-    met = met.withColumn("class_id", F.col("id")).withColumn("kin", F.lit(1).cast("long"))
-    count, classes, tried = CENTRES, None, None
-    while True:
-        centres = stored(_centres(met, count), "centres")
-        pairs = _candidates(met, centres, similarity)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = (pairs.join(slots.select(F.col("id").alias("a"), F.col("slots").alias("slots_a")), "a")
-                 .join(slots.select(F.col("id").alias("b"), F.col("slots").alias("slots_b")), "b")
-                 .mapInPandas(_compare_signatures(slots_needed(similarity)), "a long, b long"))
-        pairs = stored(pairs, "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        links = stored(_linked(rows, pairs, similarity), "links")
-        if classes is None:
-            classes = connected(links)
-        elif not links.isEmpty():
-            classes = connected(links.union(classes))
-        met = stored(_unsettled(met, centres, classes), "buckets")
-        if met.isEmpty():
-            return classes
-        count *= 16
-
-
-def _centres(met: DataFrame, count: int) -> DataFrame:
-    """``count`` members of each bucket: those of its rarest classes, then those that meet most others in all buckets."""
+    # Stored, so that the texts needn't move to be joined with a short list.
+    ids = stored(met.select("id").distinct(), "members")
+    runs = stored(rows.join(ids, "id", "left_semi").mapInPandas(_number, "id long, runs array<long>"), "runs")
+    pairs = stored(_with_centres(met, similarity)
+                   .join(slots.select(F.col("id").alias("a"), F.col("slots").alias("slots_a")), "a")
+                   .join(slots.select(F.col("id").alias("b"), F.col("slots").alias("slots_b")), "b")
+                   .mapInPandas(_compare_signatures(slots_needed(similarity)), "a long, b long"), "pairs")
+    links = stored(_linked(pairs, runs, similarity), "links")
+    classes = connected(links)
+    unsettled = stored(_unsettled(met, classes), "buckets")
+    near = stored(_in_blocks(unsettled.join(slots, "id")).mapInPandas(
+        _alike_by_signature(slots_needed(similarity)), "band long, id long").distinct(), "near")
+    found = stored(_in_blocks(_unsettled(unsettled.join(near, ["band", "id"], "left_semi"), None).join(runs, "id"))
+                   .mapInPandas(_links_between(similarity), "a long, b long"), "links")
+    return classes if found.isEmpty() else connected(found.union(classes))
+
+
+def _with_centres(met: DataFrame, similarity: float) -> DataFrame:
+    """Each bucket's centre ``a`` and its other members ``b``, without those whose sizes rule a link out."""
     meetings = met.groupBy("id").agg(F.sum("n").alias("meetings"))
-    order = Window.partitionBy("band").orderBy("kin", F.desc("meetings"), "id")
-    return (met.join(meetings, "id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count)
-            .select("band", F.col("id").alias("centre"), F.col("size").alias("centre_size"),
-                    F.col("class_id").alias("centre_class")))
-
-
-def _candidates(met: DataFrame, centres: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of each bucket's members with its centres of other classes, without those whose sizes rule them out."""
-    return (met.join(centres, "band").filter("class_id <> centre_class")
+    first = F.max(F.struct("meetings", -F.col("id"), F.col("id").alias("centre"), F.col("size").alias("centre_size")))
+    centres = stored(met.join(meetings, "id").groupBy("band").agg(first.alias("c"), F.count("*").alias("members"))
+                     .select("band", "c.centre", "c.centre_size", "members"), "centres")
+    return (with_group(met, centres, "band", "members", "id").filter("id <> centre")
             .filter(F.least("size", "centre_size") >= F.lit(similarity) * F.greatest("size", "centre_size"))
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-
-
-def _unsettled(met: DataFrame, centres: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets without their centres, if the members left are of several classes."""
-    left = (met.select("id", "size", "band", "n")
-            .join(centres.select("band", F.col("centre").alias("id")), ["band", "id"], "left_anti")
-            .join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
-    kin = left.groupBy("band", "class_id").agg(F.count("*").alias("kin"))
-    several = kin.groupBy("band").agg(F.count("*").alias("classes")).filter("classes > 1").select("band")
-    return left.join(several, "band", "left_semi").join(kin, ["band", "class_id"]).select("id", "size", "band", "n", "class_id", "kin")
+            .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
 
 
-def _linked(rows: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _linked(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are alike."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    runs = stored(rows.join(ids, "id", "left_semi").mapInPandas(_number, "id long, runs binary"), "runs")
-    return (pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), "a")
-            .join(runs.select(F.col("id").alias("b"), F.col("runs").alias("runs_b")), "b")
-            .mapInPandas(_verify(similarity), "a long, b long"))
+    centres = stored(pairs.groupBy("a").agg(F.count("*").alias("n"))
+                     .join(runs.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), "a"), "centres")
+    shared = F.size(F.array_intersect("runs_a", "runs"))
+    return (with_group(pairs.join(runs.withColumnRenamed("id", "b"), "b"), centres, "a", "n", "b")
+            .filter(shared >= F.lit(similarity) * (F.size("runs_a") + F.size("runs") - shared)).select("a", "b"))
+
+
+def _unsettled(met: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The buckets with members of several classes, and whether each member is of the largest one."""
+    if classes is not None:
+        met = met.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    met = met.select("id", "size", "band", "class_id")
+    weight = F.sum(F.col("size") + TEXT_RUNS)
+    kin = met.groupBy("band", "class_id").agg(F.count("*").alias("kin"), weight.alias("weight"))
+    several = kin.groupBy("band").agg(F.max(F.struct("weight", "class_id")).alias("top"), F.sum("weight").alias("all"),
+                                      F.sum("kin").alias("members"), F.count("*").alias("classes")).filter("classes > 1")
+    blocks = [F.ceil(w / BLOCK_RUNS).cast("int") for w in (F.col("all") - F.col("top.weight"), F.col("all"))]
+    about = several.select("band", F.col("top.class_id").alias("largest"), "members", blocks[0].alias("few"), blocks[1].alias("many"))
+    return with_group(met, stored(about, "buckets"), "band", "members", "id") \
+        .select("id", "size", "band", "class_id", "few", "many", (F.col("class_id") != F.col("largest")).alias("minor"))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Every block of the smaller classes beside every block of the whole bucket, sorted for ``whole_groups``."""
+    place, last = F.xxhash64("id"), F.lit(1)
+    inner = members.filter("minor").withColumns({
+        "inner": F.lit(True), "row": F.pmod(place, "few").cast("int"), "col": F.explode(F.sequence(F.lit(0), F.col("many") - last))})
+    others = members.withColumns({
+        "inner": F.lit(False), "col": F.pmod(place, "many").cast("int"), "row": F.explode(F.sequence(F.lit(0), F.col("few") - last))})
+    kept = [c for c in members.columns if c in ("id", "class_id", "slots", "runs")]
+    return inner.select(*BLOCK, "inner", *kept).union(others.select(*BLOCK, "inner", *kept)) \
+        .repartition(*BLOCK).sortWithinPartitions(*BLOCK)
 
 
 def connected(links: DataFrame) -> DataFrame:
