@@ -6,16 +6,20 @@ discounted by the share of its text that stands in links. The element with
 the most points is the article or its largest section. What holds it belongs
 to the article too, if it is an article element or its other text has few
 links; so do siblings with enough points or few links. Menus, dialogs and the like are known by
-their element or role and never count. Class names and ids are only hints: an
-element named like an advert or a sidebar counts if it holds most of the
-page's paragraphs, and all of them do if little is left without them.
+their element or role and never count, but an article's own header does.
+Class names and ids are only hints, and only as a whole: an element named
+like an advert or a sidebar counts if it holds most of the page's paragraphs,
+and all of them do if little is left without them. Headings, lists and parts
+of a line count whatever their names.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -34,15 +38,23 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}, "head": {"body"},
             "p": BLOCKS - {"option", "optgroup", "caption", "td", "th", "tr", "tbody", "tfoot", "thead"}}
 ASIDE_TAGS = frozenset("nav header footer aside menu dialog search select button head".split())
-ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
-#: Words in class names and ids that mark what stands beside the article.
+ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
+#: Words of class names and ids that mark what stands beside the article.
 ASIDE_WORDS = frozenset(
-    "ad ads adbox advert advertisement adverts advertising alert author banner bar breadcrumb breadcrumbs byline comment comments "
-    "commentlist consent cookie cookies disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice overlay pager pagination popup promo promoted promotion recommended related replies reply respond search "
-    "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split())
-#: Those among them that mark what readers wrote, which can be longer than the article.
+    "ad ads adbox advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments commentlist "
+    "consent cookie cookies disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice overlay pager pagination popup promo promoted promotion recommended related replies reply respond search share "
+    "sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split())
+#: Words that may stand beside those in a name without changing what it marks, as in ``site-footer``.
+PLAIN_WORDS = frozenset(
+    "area articles bar block bottom box buttons column container content inner item items left link links list main my news "
+    "outer page panel policy posts primary right row secondary section site slot top unit user wrap wrapper".split())
+#: Names that mark what readers wrote, which can be longer than the article.
 READERS_WORDS = frozenset("comment comments commentlist disqus replies reply respond".split())
+#: Names that do so outside of an article; inside, they are a section of it.
+READERS_OUTSIDE = frozenset("discussion discussions responses".split())
+#: Elements whose names say nothing, since they are too small to hold something else.
+NAMELESS = frozenset("html body main article p pre h1 h2 h3 h4 h5 h6 li dt dd td th tr ul ol dl caption figcaption".split())
 #: Share of the page's paragraphs below which names have hidden too much.
 LITTLE = 0.25
 #: Share of links below which text is no list of links.
@@ -54,16 +66,20 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element:
-    """One block element: its parent, the points it got, and the length of its text, links and paragraphs.
+    """One block element, with what it and all inside it hold: points, text, text in links, paragraphs, and a title.
 
-    ``named`` holds the words in its names by which it may stand aside.
+    ``named`` says that its own name marks something beside the article, and
+    ``readers`` that it is what readers wrote.
     """
 
-    __slots__ = ("tag", "parent", "aside", "named", "titled", "points", "chars", "linked", "prose")
+    __slots__ = ("tag", "parent", "aside", "article", "named", "readers", "titled", "points", "chars", "linked", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool, named: frozenset[str] = frozenset()) -> None:
-        self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
-        self.titled, self.points, self.chars, self.linked, self.prose = False, 0.0, 0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, attributes: str = "") -> None:
+        self.tag, self.parent = tag, parent
+        self.article = tag in ("article", "main") or parent is not None and parent.article
+        self.aside = parent is not None and parent.aside or _stands_aside(tag, attributes, self.article)
+        self.named, self.readers = _hints(tag, attributes, self.article)
+        self.titled, self.points, self.chars, self.linked, self.prose = tag == "h1", 0.0, 0, 0, 0
 
     def around(self) -> Iterator[Element]:
         """The element itself and all around it, from the inside out."""
@@ -72,20 +88,26 @@ class Element:
             yield node
             node = node.parent
 
-    def within(self, other: Element) -> bool:
-        node: Element | None = self
-        while node is not None and node is not other:
-            node = node.parent
-        return node is other
-
     def worth(self) -> float:
         return self.points * (1 - self.linked / max(1, self.chars)) * (1.5 if self.tag in ("article", "main") else 1)
 
 
-def _stands_aside(tag: str, attributes: str, parent: Element | None) -> bool:
-    if parent is not None and parent.aside:
-        return True
-    if tag in ASIDE_TAGS:
+class Block(NamedTuple):
+    """A block of text, how many characters of it stand in links, and the element around it."""
+
+    text: str
+    linked: int
+    element: Element
+
+    def prose(self) -> int:
+        """Its characters, if it is a paragraph by its element or its length and not a list of links."""
+        size = len(self.text)
+        return size if (self.element.tag in ("p", "pre", "blockquote") or size >= 80) and self.linked < 0.5 * size else 0
+
+
+def _stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is hidden, or stands aside by its tag or role; an article has a header of its own."""
+    if tag in ASIDE_TAGS and not (tag == "header" and in_article):
         return True
     if not attributes.strip() or tag in ("html", "body", "main", "article"):
         return False
@@ -93,37 +115,40 @@ def _stands_aside(tag: str, attributes: str, parent: Element | None) -> bool:
         name, value = name.lower(), "".join(values)
         if hidden or name == "hidden" or name == "aria-hidden" and value.lower() == "true" \
                 or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I) \
-                or name == "role" and value.lower() in ASIDE_ROLES - {"form"}:
+                or name == "role" and value.lower() in ASIDE_ROLES:
             return True
     return False
 
 
-def _aside_names(tag: str, attributes: str) -> frozenset[str]:
-    """Words in an element's class names and id that hint at something beside the article; a form is one by its tag."""
-    if tag in ("html", "body", "main", "article"):
-        return frozenset()
-    found = {"form"} if tag == "form" else set()
-    if attributes.strip():
-        for name, *values, _ in ATTRIBUTE.findall(attributes):
-            if name.lower() in ("class", "id", "role"):
-                found.update(w.lower() for w in NAME_WORDS.findall("".join(values)))
-    return ASIDE_WORDS & found
-
-
-def blocks_of(html: str, by_name: bool = True) -> tuple[list[tuple[str, int, Element]], int]:
-    """The blocks of text outside of what stands aside: text, characters of it in links, and the element around it.
+def _hints(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether one of an element's names marks something beside the article, and whether that is what readers wrote.
 
-    With ``by_name``, parts of a line stand aside by their names too; the
-    second result is how many characters those have.
+    A name counts only as a whole: each of its words must mark such a thing
+    or say nothing. A form is one by its tag.
     """
-    root = Element("html", None, False)
-    here, line, linked, in_link, found = root, [], 0, False, []
+    if tag in NAMELESS or not attributes.strip():
+        return tag == "form", False
+    named, readers = tag == "form", False
+    for name, *values, _ in ATTRIBUTE.findall(attributes):
+        for value in "".join(values).split() if name.lower() in ("class", "id") else ():
+            words = {w.lower() for w in NAME_WORDS.findall(value)}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
+                named, readers = True, readers or bool(words & READERS_WORDS)
+            elif words and words <= READERS_OUTSIDE | PLAIN_WORDS and words & READERS_OUTSIDE and not in_article:
+                named = readers = True
+    return named, readers
+
+
+def blocks_of(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks of text outside of what stands aside, and all elements, each after the one around it."""
+    root = Element("html", None)
+    here, line, linked, in_link, found, elements, open_tags = root, [], 0, False, [], [root], Counter({"html": 1})
 
     def end_block() -> None:
         nonlocal line, linked
         text = " ".join(unescape("".join(line)).split()) if line else ""
         if text and not here.aside:
-            found.append((text, min(linked, len(text)), here))
+            found.append(Block(text, min(linked, len(text)), here))
         line, linked = [], 0
 
     def add(text: str) -> None:
@@ -134,12 +159,9 @@ def blocks_of(html: str, by_name: bool = True) -> tuple[list[tuple[str, int, Ele
 
     at = 0
     hidden_inline: list[str] = []
-    hidden_by_name, lost = False, 0
     while (m := TOKEN.search(html, at)) is not None:
         if not hidden_inline:
             add(html[at:m.start()])
-        elif hidden_by_name:
-            lost += len(html[at:m.start()].strip())
         at = m.end()
         close, tag, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if not tag:
@@ -156,59 +178,53 @@ def blocks_of(html: str, by_name: bool = True) -> tuple[list[tuple[str, int, Ele
             in_link = not close
         elif tag not in BLOCKS:
             if hidden_inline:
-                if tag == hidden_inline[0]:
-                    hidden_inline = hidden_inline[1:] if close else [tag, *hidden_inline]
-            elif not close and (tag == "button" or attributes and _stands_aside(tag, attributes, None)):
-                hidden_inline, hidden_by_name = [tag], False
-            elif not close and by_name and attributes and _aside_names(tag, attributes):
-                hidden_inline, hidden_by_name = [tag], True
+                if tag == hidden_inline[-1]:
+                    hidden_inline = hidden_inline[:-1] if close else [*hidden_inline, tag]
+            elif not close and (tag == "button" or attributes and _stands_aside(tag, attributes, here.article)):
+                hidden_inline = [tag]
         else:
             end_block()
             hidden_inline, in_link = [], False
             if close:
-                node = here
-                while node is not None and node.tag != tag:
-                    node = node.parent
-                if node is not None and node.parent is not None:
-                    here = node.parent
+                while open_tags[tag] and here.parent is not None:
+                    open_tags[here.tag] -= 1
+                    last, here = here.tag, here.parent
+                    if last == tag:
+                        break
             elif tag not in ("html", "body") or here is root:
                 while here.parent is not None and tag in ENDED_BY.get(here.tag, ()):
+                    open_tags[here.tag] -= 1
                     here = here.parent
-                here = Element(tag, here, _stands_aside(tag, attributes, here), _aside_names(tag, attributes))
+                here = Element(tag, here, attributes)
+                elements.append(here)
+                open_tags[tag] += 1
     add(html[at:])
     end_block()
-    return found, lost
-
-
-def _prose(text: str, linked: int, element: Element) -> int:
-    """Characters of a block that is a paragraph by its element or its length, not a list of links."""
-    return len(text) if (element.tag in ("p", "pre", "blockquote") or len(text) >= 80) and linked < 0.5 * len(text) else 0
-
-
-def article_blocks(html: str) -> list[tuple[str, int, Element]]:
-    """The blocks that may belong to the article, judged by elements, roles and names."""
-    blocks, lost = blocks_of(html)
-    for _, _, element in blocks:
-        if element.tag == "h1":
-            for node in element.around():
-                node.titled = True
-
-    def of_readers(element: Element) -> bool:
-        return any(node.named & READERS_WORDS and not node.titled for node in element.around())
-
-    written = [b for b in blocks if not of_readers(b[2])]
-    total = lost
+    return found, elements
+
+
+def article_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks that may belong to the article, judged by elements, roles and names, and all elements."""
+    blocks, elements = blocks_of(html)
+    for element in reversed(elements[1:]):
+        element.parent.titled |= element.titled
+    of_readers: set[int] = set()
+    for element in elements:
+        if element.readers and not element.titled or id(element.parent) in of_readers:
+            of_readers.add(id(element))
+    written = [b for b in blocks if id(b.element) not in of_readers]
     for block in written:
-        prose = _prose(*block)
-        total += prose
-        for node in block[2].around() if prose else ():
-            node.prose += prose
-    left = [b for b in written if not any(node.named and 2 * node.prose <= total for node in b[2].around())]
-    if sum(_prose(*b) for b in left) >= LITTLE * total and (total or len(written) == len(blocks)):
-        return left
-    if lost:
-        blocks, _ = blocks_of(html, by_name=False)
-    return [b for b in blocks if not of_readers(b[2])] if total else blocks
+        block.element.prose += block.prose()
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+    total, beside = elements[0].prose, set()
+    for element in elements:
+        if element.named and 2 * element.prose <= total or id(element.parent) in beside:
+            beside.add(id(element))
+    left = [b for b in written if id(b.element) not in beside]
+    if sum(b.prose() for b in left) >= LITTLE * total and (total or len(written) == len(blocks)):
+        return left, elements
+    return written if total else blocks, elements
 
 
 def _whole_article(best: Element) -> Element:
@@ -227,36 +243,30 @@ def _whole_article(best: Element) -> Element:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none."""
-    blocks = article_blocks(html or "")
+    blocks, elements = article_blocks(html or "")
     if not blocks:
         return ""
-    scored: dict[int, Element] = {}
     for text, linked, element in blocks:
         # A paragraph's own element passes its points on; text right inside a container counts for that.
         inner = element.tag in ("p", "pre", "blockquote", "li", "td", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6")
-        points = 1 + len(re.findall("[,،、，]", text)) + min(len(text) / 100, 3)
-        passes_on, share = inner and element.parent is not None, 1.0
-        for node in element.around():
-            node.chars += len(text)
-            node.linked += linked
-            if node is not element or not passes_on:
-                node.points += points * share
-                scored[id(node)] = node
-                share *= 0.5
-    best = max(scored.values(), key=Element.worth)
+        scored = element.parent if inner and element.parent is not None else element
+        scored.points += 1 + len(re.findall("[,،、，]", text)) + min(len(text) / 100, 3)
+        element.chars += len(text)
+        element.linked += linked
+    for element in reversed(elements[1:]):
+        element.parent.points += element.points / 2
+        element.parent.chars += element.chars
+        element.parent.linked += element.linked
+    best = max((e for e in elements if e.points), key=Element.worth)
     least = max(2.0, 0.2 * best.worth())
     whole = _whole_article(best)
-
-    def belongs(element: Element) -> bool:
-        if element.within(whole):
-            return True
-        node = next((n for n in element.around() if n.parent is whole.parent), None)
-        if node is None or whole.parent is None:
-            return False
+    belongs: set[int] = set()
+    for node in elements:
         # Beside the article, a plain container needs points of its own; sections, tables, quotes and the like only few links.
-        return node.worth() >= least or node.tag != "div" and node.linked < FEW_LINKS * node.chars
-
-    return "\n".join(text for text, linked, element in blocks if belongs(element))
+        if node is whole or id(node.parent) in belongs or node.parent is not None and node.parent is whole.parent \
+                and (node.worth() >= least or node.tag != "div" and node.linked < FEW_LINKS * node.chars):
+            belongs.add(id(node))
+    return "\n".join(text for text, _, element in blocks if id(element) in belongs)
 
 
 def extracted(html: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -324,3 +325,25 @@ def test_severity_on_held_out_documents(spark):
     assert sum(r["grade"] == r["s"]["grade"] for r in held) > 0.9 * len(held)
     assert model.score(None) == model.score("") == 0
     assert toxicity.fit_severity(made, made.limit(0).select("doc_id", "grade")).thresholds == [1.0]
+
+
+@pytest.mark.parametrize(("part", "kept"), [
+    ("<header><h1>Title</h1><p>Standfirst</p></header>", "Title\nStandfirst"),
+    ("<h2 id=search>Search</h2>", "Search"),
+    ("<section id=share-prices><p>Prices rose.</p></section>", "Prices rose."),
+    ("<ul class=social-policy><li>Housing</ul><p class=byline>By A. Writer</p>", "Housing\nBy A. Writer"),
+    ("<p>Press the <span class=menu-item>File</span> key", "Press the File key"),
+    ("<section id=discussion><p>We discuss.</p></section>", "We discuss."),
+    ("<div class='site-ad'>Buy</div><div hidden>No</div><nav>Menu</nav>", ""),
+])
+def test_main_text_keeps_all_parts_of_an_article(part, kept):
+    long = "A long paragraph, with some commas, tells the story. " * 3
+    readers = "".join(f"<p>{long}{i}</p>" for i in range(20))
+    page = f"<header>Site</header><article>{part}<p>{long}</p></article><div id=discussion>{readers}</div><footer>End</footer>"
+    assert main_text(page) == f"{kept}\n{long}".strip()
+
+
+def test_deeply_nested_pages_take_no_longer_than_flat_ones():
+    start = time.process_time()
+    text = main_text("<div>deep, " * 8000 + "</b></section>" * 8000)
+    assert text.count("deep,") == 8000 and time.process_time() - start < 2
