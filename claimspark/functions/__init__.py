@@ -13,6 +13,5 @@ from claimspark.functions.columns import (
     source_title,
     title_case,
     trim_id,
-    trim_space,
 )
 from claimspark.functions.tokens import token_identity

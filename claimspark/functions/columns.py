@@ -20,11 +20,6 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_space(c: ColumnOrName) -> Column:
-    """Strip leading and trailing space characters (U+0020 only); tabs survive."""
-    return F.trim(_col(c))
-
-
 def trim_id(c: ColumnOrName) -> Column:
     """An identifier with outer spaces removed and its case kept."""
     return F.trim(_col(c))

@@ -7,6 +7,7 @@ fill defaults, keep one row per key, then cast and normalise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.columns import normalize_code, parse_amount, parse_iso_date, title_case, trim_id
 from claimspark.operators.common import (
-    any_null,
     approx_median,
     keep_first,
     lower_median,
@@ -28,14 +28,20 @@ UNKNOWN_TEXT = "Unknown"
 
 @dataclass(frozen=True)
 class EntitySpec:
+    """An entity's mandatory columns; ``clean_key`` turns the first of them into its key."""
+
     name: str
     mandatory: tuple[str, ...]
+    clean_key: Callable[[str], Column]
+
+    def key(self) -> Column:
+        return self.clean_key(self.mandatory[0])
 
 
-CLAIMS = EntitySpec("claims", ("claim_id", "patient_id", "provider_id"))
-PROVIDERS = EntitySpec("providers", ("provider_id", "doctor_name", "specialty"))
-DIAGNOSIS = EntitySpec("diagnosis", ("diagnosis_code", "category", "severity"))
-COSTS = EntitySpec("costs", ("procedure_code", "average_cost", "expected_cost"))
+CLAIMS = EntitySpec("claims", ("claim_id", "patient_id", "provider_id"), trim_id)
+PROVIDERS = EntitySpec("providers", ("provider_id", "doctor_name", "specialty"), trim_id)
+DIAGNOSIS = EntitySpec("diagnosis", ("diagnosis_code", "category", "severity"), normalize_code)
+COSTS = EntitySpec("costs", ("procedure_code", "average_cost", "expected_cost"), normalize_code)
 ENTITIES = (CLAIMS, PROVIDERS, DIAGNOSIS, COSTS)
 
 CLAIM_COLUMNS = ("claim_id", "patient_id", "provider_id", "diagnosis_code", "procedure_code",
@@ -127,31 +133,31 @@ def _fill_codes(df: DataFrame) -> DataFrame:
     })
 
 
-def silver_claims(raw: DataFrame, exact: bool = True) -> DataFrame:
+def _complete(raw: DataFrame, spec: EntitySpec, all_rows: bool) -> DataFrame:
+    return raw if all_rows else require_not_null(raw, spec.mandatory)
+
+
+def silver_claims(raw: DataFrame, exact: bool = True, all_rows: bool = False) -> DataFrame:
     """Clean raw claims (``claim_records`` layout, with ``landed_at`` and ``source_file``).
 
     Drop rows missing an ID; parse amounts; fill missing amounts by
     procedure median then overall median (exact lower medians, or approximate
     with ``exact=False``); fill null codes with 'UNKNOWN'; keep one row per
     trimmed claim_id; trim IDs, normalise codes and parse the date.
+
+    With ``all_rows``, as in all functions of this kind, rows missing a
+    mandatory value aren't dropped: they count in medians and in the choice
+    of one row per key, those without a key as one group. A valid claim is
+    thus lost if its invalid copy survives.
     """
-    kept = require_not_null(raw, CLAIMS.mandatory)
+    kept = _complete(raw, CLAIMS, all_rows)
     filled = _fill_codes(_fill_amounts(kept, exact))
     return _claim_output(_claim_survivors(filled))
 
 
-def declarative_silver_claims(raw: DataFrame) -> DataFrame:
-    """Silver claims in the declarative order: impute and deduplicate over all
-    rows, including rows missing an ID, and only then drop rows failing the
-    not-null expectations. A claim can be lost when an invalid copy survives."""
-    filled = _fill_codes(_fill_amounts(raw, True))
-    survivors = _claim_survivors(filled)
-    return _claim_output(survivors.filter(~any_null(CLAIMS.mandatory)))
-
-
-def silver_providers(raw: DataFrame) -> DataFrame:
+def silver_providers(raw: DataFrame, all_rows: bool = False) -> DataFrame:
     """Clean providers: drop incomplete rows, fill location, one row per trimmed ID, title-case text."""
-    kept = require_not_null(raw, PROVIDERS.mandatory).withColumn(
+    kept = _complete(raw, PROVIDERS, all_rows).withColumn(
         "location", F.coalesce("location", F.lit(UNKNOWN_TEXT)))
     keyed = kept.withColumn("_key", trim_id("provider_id"))
     best = keep_first(keyed, ["_key"], ["doctor_name", "specialty", "location"])
@@ -163,9 +169,9 @@ def silver_providers(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_diagnosis(raw: DataFrame) -> DataFrame:
+def silver_diagnosis(raw: DataFrame, all_rows: bool = False) -> DataFrame:
     """Clean diagnosis codes: drop incomplete rows, one row per normalised code, title-case text."""
-    kept = require_not_null(raw, DIAGNOSIS.mandatory).withColumn("_key", normalize_code("diagnosis_code"))
+    kept = _complete(raw, DIAGNOSIS, all_rows).withColumn("_key", normalize_code("diagnosis_code"))
     best = keep_first(kept, ["_key"], ["category", "severity"])
     return best.select(
         F.col("_key").alias("diagnosis_code"),
@@ -174,14 +180,14 @@ def silver_diagnosis(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_costs(raw: DataFrame, by_region: bool = False) -> DataFrame:
+def silver_costs(raw: DataFrame, by_region: bool = False, all_rows: bool = False) -> DataFrame:
     """Clean procedure costs: drop incomplete rows, fill region, normalise the code.
 
     By default one row per normalised code survives (the smallest by average
     cost, expected cost and region), even when a code has several regions.
     With ``by_region`` one row per code and title-cased region survives.
     """
-    kept = require_not_null(raw, COSTS.mandatory).withColumns({
+    kept = _complete(raw, COSTS, all_rows).withColumns({
         "region": F.coalesce("region", F.lit(UNKNOWN_TEXT)),
         "_key": normalize_code("procedure_code"),
     })

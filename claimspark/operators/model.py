@@ -36,6 +36,8 @@ LABEL = "denial_flag"
 SPLIT_SEED = 42
 TEST_SHARE = 0.30
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "lossType": "logistic"}
+# Labelled claims that the trees are fitted on at most; all claims are scored.
+TRAINING_ROWS = 5_000_000
 LOGISTIC_PARAMS = {"maxIter": 100}
 
 
@@ -82,14 +84,19 @@ def encoder_stages(labels: Sequence[Sequence[str]]) -> list:
     return [*indexers, drop]
 
 
+def fill_counts(rows: DataFrame) -> DataFrame:
+    """Zero for missing counts, risk scores and cost ratios."""
+    return rows.fillna(0, subset=["diagnosis_count", "claim_frequency"]) \
+               .fillna(0.0, subset=["provider_risk_score", "billed_vs_avg_cost"])
+
+
 def training_frame(features: DataFrame, labels: Sequence[Sequence[str]]) -> DataFrame:
     """Labelled gold claims with four counts zero-filled and category indexes added.
 
     The indexes come from the same encoder stages the served model uses,
     built from the vocabulary labels, so training and scoring agree.
     """
-    rows = labelled(features).fillna(0, subset=["diagnosis_count", "claim_frequency"]) \
-                             .fillna(0.0, subset=["provider_risk_score", "billed_vs_avg_cost"])
+    rows = fill_counts(labelled(features))
     for stage in encoder_stages(labels):
         rows = stage.transform(rows)
     return rows.drop(*[f"_{c}_ix" for c in CATEGORY_COLUMNS])
@@ -115,6 +122,12 @@ def valid_features(cols: Sequence[str]) -> Column:
     return cond
 
 
+def at_most(rows: DataFrame, limit: int) -> DataFrame:
+    """All rows if there are no more than ``limit``, else about so many, chosen by a hash of the claim."""
+    share = min(1.0, limit / max(1, rows.count()))
+    return rows if share == 1 else rows.filter(F.pmod(F.xxhash64(F.lit("train"), "claim_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def fit_boosted_trees(train: DataFrame, labels: Sequence[Sequence[str]], params: dict | None = None,
                       seed: int = SPLIT_SEED) -> PipelineModel:
     """Fit the served pipeline on rows carrying the raw category columns and the label."""
@@ -123,6 +136,7 @@ def fit_boosted_trees(train: DataFrame, labels: Sequence[Sequence[str]], params:
     assembler = VectorAssembler(inputCols=list(SERVED_FEATURES), outputCol="features", handleInvalid="keep")
     pipeline = Pipeline(stages=[*encoder_stages(labels), assembler, gbt])
     rows = pipeline_input(train).filter(valid_features([c for c in SERVED_FEATURES if not c.endswith("_idx")]))
+    rows = at_most(rows, TRAINING_ROWS)
     return pipeline.fit(rows.withColumn("label", F.col(LABEL).cast("double")))
 
 
@@ -135,9 +149,9 @@ def fit_logistic(train: DataFrame, params: dict | None = None) -> PipelineModel:
     return Pipeline(stages=[assembler, lr]).fit(rows)
 
 
-def pipeline_input(features: DataFrame) -> DataFrame:
-    """The columns the served pipeline reads: key, raw categories, numeric features and label."""
-    cols = ["claim_id", *CATEGORY_COLUMNS, *[c for c in SERVED_FEATURES if not c.endswith("_idx")]]
+def pipeline_input(features: DataFrame, *keep: str) -> DataFrame:
+    """The columns the served pipeline reads: key, raw categories, numeric features and label; and those to ``keep``."""
+    cols = ["claim_id", *keep, *CATEGORY_COLUMNS, *[c for c in SERVED_FEATURES if not c.endswith("_idx")]]
     if LABEL in features.columns:
         cols.append(LABEL)
     return features.select(*cols)

@@ -149,7 +149,7 @@ def append_audit(events: DataFrame, source_dir: str, kind: str) -> DataFrame:
     from claimspark.plans.layers import table_location
 
     spark = events.sparkSession
-    path = table_location(spark, source_dir, "audit", f"security_{kind}")
+    path = table_location(spark, source_dir, f"security_audit_{kind}")
     run = uuid.uuid4().hex
     events.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path).filter(F.col("run_id") == run).drop("run_id")

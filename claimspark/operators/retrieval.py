@@ -7,10 +7,14 @@ distributed pass with no per-file driver work.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions.columns import source_title
@@ -22,24 +26,43 @@ EMBED_DIM = 1024
 _WHITE_SPACE = r"(?U)\s+"
 
 
+# Turns a file's content into the texts of its pages.
+Extractor = Callable[[bytes], list[str]]
+# Turns texts into as many vectors of equal length.
+Embedder = Callable[[list[str]], list[list[float]]]
+
+
 def read_policy_files(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
     """List policy files as binary rows (path, modificationTime, length, content)."""
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
         .load(path)
 
 
-def load_documents(files: DataFrame, suffix: str = POLICY_SUFFIX) -> DataFrame:
+def extracted_pages(content: str, extractor: Extractor) -> Column:
+    """The pages that the caller's function finds in each file; a null content has none."""
+
+    @F.pandas_udf("array<string>")
+    def pages(files: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in files:
+            yield pd.Series([None if c is None else list(extractor(c)) for c in batch], dtype=object)
+
+    return pages(content)
+
+
+def load_documents(files: DataFrame, suffix: str = POLICY_SUFFIX, extractor: Extractor | None = None) -> DataFrame:
     """One text row per policy file: non-empty pages, each followed by a newline, in page order.
 
-    Only paths ending in ``suffix`` are policies. Content is UTF-8 and pages
-    are separated by form feeds; a page of only white space is kept.
+    Only paths ending in ``suffix`` are policies. By default, content is
+    UTF-8 and pages are separated by form feeds; for other formats, give an
+    ``extractor``. A page of only white space is kept.
     """
     docs = files.filter(F.col("path").endswith(suffix))
-    pages = F.filter(F.split(F.decode(F.col("content"), "UTF-8"), PAGE_BREAK, -1), lambda p: F.length(p) > 0)
+    found = F.split(F.decode(F.col("content"), "UTF-8"), PAGE_BREAK, -1) if extractor is None else extracted_pages("content", extractor)
+    docs = docs.select("path", found.alias("pages")).withColumn("pages", F.filter("pages", lambda p: F.length(p) > 0))
     return docs.select(
         "path",
-        F.array_join(F.transform(pages, lambda p: F.concat(p, F.lit("\n"))), "").alias("text"),
-        F.size(pages).cast("int").alias("n_pages"),
+        F.array_join(F.transform("pages", lambda p: F.concat(p, F.lit("\n"))), "").alias("text"),
+        F.size("pages").cast("int").alias("n_pages"),
     )
 
 
@@ -89,7 +112,36 @@ def embed_text(df: DataFrame, text_col: str = "text", out_col: str = "embedding"
     return out.withColumn(out_col, vector_to_array("_vec", "float32")).drop("_tokens", "_tf", "_vec")
 
 
-def build_policy_index(docs: DataFrame) -> DataFrame:
+def persistent(embedder: Embedder, attempts: int = 3, wait: float = 3.0) -> Embedder:
+    """``embedder``, called up to ``attempts`` times with ``wait`` seconds in between while it fails."""
+
+    def embed(texts: list[str]) -> list[list[float]]:
+        for attempt in range(1, attempts + 1):
+            try:
+                return embedder(texts)
+            except Exception:
+                if attempt == attempts:
+                    raise
+                time.sleep(wait)
+
+    return embed
+
+
+def embed_by(df: DataFrame, embedder: Embedder, text_col: str = "text", out_col: str = "embedding") -> DataFrame:
+    """Add ``out_col`` (array<float>) with the vectors that the caller's function gives for ``text_col``."""
+
+    @F.pandas_udf("array<float>")
+    def vectors(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            found = embedder(batch.to_list()) if len(batch) else []
+            if len(found) != len(batch):
+                raise ValueError(f"the embedder gave {len(found)} vectors for {len(batch)} texts")
+            yield pd.Series([[float(x) for x in vector] for vector in found], dtype=object)
+
+    return df.withColumn(out_col, vectors(text_col))
+
+
+def build_policy_index(docs: DataFrame, embedder: Embedder | None = None) -> DataFrame:
     """Titled 100-word chunks with one embedding each: (path, source, chunk_id, text, embedding)."""
     chunks = chunk_words(docs).select("path", source_title("path").alias("source"), "chunk_id", "text")
-    return embed_text(chunks)
+    return embed_text(chunks) if embedder is None else embed_by(chunks, embedder)

@@ -19,6 +19,7 @@ The bias is the cover-weighted expected log-odds over the training rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.session import ship_package
 
-OUTPUT_SCHEMA = "claim_id string, contributions array<double>, bias double"
-
-
 @dataclass
 class CompiledLeaf:
     features: np.ndarray          # distinct feature indexes on the path, in path order
@@ -157,8 +155,8 @@ def contributions(x: np.ndarray, trees: list[CompiledTree], n_features: int) ->
 
 
 def feature_contributions(spark: SparkSession, rows: DataFrame, feature_cols: list[str],
-                          model: PipelineModel, model_dir: str) -> DataFrame:
-    """``(claim_id, contributions, bias)`` per row; rows with a null or NaN feature get nulls.
+                          model: PipelineModel, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``(claim_id, ...keep, contributions, bias)`` per row; rows with a null or NaN feature get nulls.
 
     The compiled trees are broadcast once; executors evaluate them on Arrow
     batches with NumPy.
@@ -177,7 +175,10 @@ def feature_contributions(spark: SparkSession, rows: DataFrame, feature_cols: li
             if ok.any():
                 phi[ok] = contributions(x[ok], compiled, n_features)
             contrib = [list(map(float, r)) if good else None for r, good in zip(phi, ok)]
-            yield pd.DataFrame({"claim_id": pdf["claim_id"], "contributions": contrib,
+            yield pd.DataFrame({**{c: pdf[c] for c in kept}, "contributions": contrib,
                                 "bias": [base if good else None for good in ok]})
 
-    return rows.select("claim_id", *feature_cols).mapInPandas(explain, OUTPUT_SCHEMA)
+    kept = ["claim_id", *keep]
+    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
+    needed = rows.select(*kept, *[c for c in feature_cols if c not in kept])
+    return needed.mapInPandas(explain, f"{schema}, contributions array<double>, bias double")

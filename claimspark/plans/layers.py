@@ -1,26 +1,20 @@
 """Building and publishing the claim layers from a folder of raw tables.
 
-``build_*`` functions return lazy DataFrames; ``publish`` writes one under the
-dataset's folder in the shared directory, registers it in the catalog and
-returns it read back, which also cuts the lineage for later steps.
+``publish`` replaces a table of the dataset, under a name that no other
+dataset uses, and returns it read back. ``stored`` writes what a job needs
+several times to a folder of its own run, so it is computed once and safe
+from lost executors; nothing is reused by later jobs.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-from collections.abc import Callable
-from functools import lru_cache
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.operators import cleaning, features
-from claimspark.session import dataset_dir, shared_dir
-from claimspark.sources.tables import read_table, table_path, write_table
-
-# The raw tables the claim layers are built from.
-CLAIM_INPUTS = ("claim_records", "provider_records", "diagnosis_codes", "procedure_costs")
+from claimspark.session import dataset_dir, dataset_key, shared_dir, temporary_dir
+from claimspark.sources.tables import read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -31,14 +25,26 @@ class SilverTables:
     costs: DataFrame
 
 
-def table_location(spark: SparkSession, source_dir: str, layer: str, name: str) -> str:
-    return f"{dataset_dir(spark, source_dir)}/tables/{layer}/{name}"
+def table_location(spark: SparkSession, source_dir: str, name: str, branch: str = "") -> str:
+    return f"{dataset_dir(spark, source_dir)}/tables{branch and '_' + branch}/{name}"
+
+
+def database(source_dir: str, branch: str = "") -> str:
+    """The catalog database of what is published for one folder of input tables; a branch has one of its own."""
+    return f"claims_{dataset_key(source_dir)}{branch and '_' + branch}"
+
+
+def publish(df: DataFrame, source_dir: str, name: str, branch: str = "") -> DataFrame:
+    """Replace the dataset's table ``name`` with ``df`` and return it read back."""
+    path = table_location(df.sparkSession, source_dir, name, branch)
+    return write_table(df, database(source_dir, branch), name, path)
 
 
-def publish(df: DataFrame, source_dir: str, layer: str, name: str) -> DataFrame:
-    """Replace table ``layer.name`` with ``df`` and return it read back."""
-    path = table_location(df.sparkSession, source_dir, layer, name)
-    return write_table(df, layer, name, path)
+def stored(df: DataFrame, source_dir: str, purpose: str) -> DataFrame:
+    """``df`` written to a folder of this run and read back."""
+    path = temporary_dir(df.sparkSession, source_dir, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,86 +67,16 @@ def gold_base_from(silver: SilverTables) -> DataFrame:
                                     features.cost_benchmarks(silver.costs))
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...] = CLAIM_INPUTS) -> str:
-    """A short hash of the input tables' byte size, file and folder counts and modification time.
-
-    Two file-system calls per table, whatever the number of files: a summary
-    of the folder and its status. Adding, removing or replacing files changes
-    the counts, the size or the folder's modification time.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        h.update(repr((name, summary.getLength(), summary.getFileCount(), summary.getDirectoryCount(),
-                       status.getModificationTime())).encode("utf-8"))
-    return h.hexdigest()[:16]
-
-
-@lru_cache(maxsize=1)
-def code_version() -> str:
-    """A hash of this package's source files, so a changed job never reuses a layer built by older code."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1()
-    for base, dirs, files in os.walk(root):
-        dirs.sort()
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                full = os.path.join(base, name)
-                h.update(os.path.relpath(full, root).encode("utf-8"))
-                with open(full, "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:16]
-
-
-def layer_path(spark: SparkSession, source_dir: str, name: str, inputs: tuple[str, ...] = CLAIM_INPUTS,
-               depends_on: str = "") -> str:
-    """Where layer ``name`` of the current inputs is stored.
-
-    ``inputs`` names the raw tables the layer reads; ``depends_on`` names
-    anything else it depends on (such as a model version). The key also
-    covers the package's code.
-    """
-    fingerprint = input_fingerprint(spark, source_dir, inputs)
-    key = hashlib.sha1(f"{fingerprint}|{code_version()}|{depends_on}".encode("utf-8")).hexdigest()[:16]
-    return f"{dataset_dir(spark, source_dir)}/layers/{name}-{key}"
-
-
-def layer_ready(spark: SparkSession, path: str) -> bool:
-    """True once a layer's write has committed (``_SUCCESS`` present)."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done))
-
-
-def stored_layer(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame],
-                 inputs: tuple[str, ...] = CLAIM_INPUTS, depends_on: str = "") -> DataFrame:
-    """The layer ``name`` of the current inputs, built and written once, then read from storage.
-
-    The copy lives in the shared folder under the inputs' fingerprint, so
-    queries of any session reuse it until an input table changes, and a
-    lost executor re-reads it instead of recomputing the upstream plan.
-    """
-    path = layer_path(spark, source_dir, name, inputs, depends_on)
-    if not layer_ready(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def build_gold_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold base (silver claims joined with their dimensions), stored once per input state."""
-    return stored_layer(spark, source_dir, "gold_claim_base",
-                        lambda: gold_base_from(build_silver(spark, source_dir)))
-
-
-def build_gold_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold features over the stored gold base, stored once per input state.
-
-    The three group aggregates and the join back read the stored base
-    instead of re-running cleaning.
-    """
-    return stored_layer(spark, source_dir, "gold_claim_features",
-                        lambda: features.gold_claim_features(build_gold_base(spark, source_dir)))
+def gold_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver claims joined with their dimensions."""
+    return gold_base_from(build_silver(spark, source_dir))
+
+
+def gold_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold base with its features; the base is stored, since the group features read it too."""
+    return features.gold_claim_features(stored(gold_base(spark, source_dir), source_dir, "gold-base"))
+
+
+def stored_gold_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold features for jobs that read them more than once."""
+    return stored(gold_features(spark, source_dir), source_dir, "gold-features")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimspark.operators import model as M
 from claimspark.operators import registry, shap
-from claimspark.plans.layers import build_gold_features, layer_path, layer_ready, publish, stored_layer
+from claimspark.plans.layers import gold_features, publish, stored, stored_gold_features
 from claimspark.session import dataset_dir, run_dir
 
 MODEL_NAME = "boosted_trees"
@@ -38,34 +38,29 @@ def registry_dir(spark: SparkSession, source_dir: str) -> str:
     return f"{dataset_dir(spark, source_dir)}/models/denial_model"
 
 
-def _prepared(spark: SparkSession, source_dir: str):
-    """Stored gold features, vocabulary labels and the split training frame."""
-    feats = build_gold_features(spark, source_dir)
-    vocab = M.category_vocabulary(feats)
-    labels = M.vocabulary_labels(vocab)
-    frame = M.holdout_split(M.training_frame(feats, labels))
-    return feats, vocab, labels, frame
+def _prepared(feats: DataFrame) -> tuple[list[list[str]], DataFrame]:
+    """Vocabulary labels and the split training frame of gold features."""
+    labels = M.vocabulary_labels(M.category_vocabulary(feats))
+    return labels, M.holdout_split(M.training_frame(feats, labels))
 
 
 def category_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alphabetical index of each distinct specialty, category and location of labelled claims."""
-    return M.category_vocabulary(build_gold_features(spark, source_dir))
+    return M.category_vocabulary(gold_features(spark, source_dir))
 
 
 def training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eleven model inputs and the label for every labelled gold claim."""
-    _, _, _, frame = _prepared(spark, source_dir)
-    return frame.select(*TRAINING_COLUMNS)
+    return _prepared(stored_gold_features(spark, source_dir))[1].select(*TRAINING_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seeded 70/30 train/test assignment per training claim."""
-    _, _, _, frame = _prepared(spark, source_dir)
-    return frame.select("claim_id", "split")
+    return M.holdout_split(M.labelled(gold_features(spark, source_dir))).select("claim_id", "split")
 
 
-def _train_served(spark: SparkSession, source_dir: str) -> tuple[int, DataFrame]:
-    feats, _, labels, frame = _prepared(spark, source_dir)
+def _train_served(spark: SparkSession, source_dir: str, feats: DataFrame) -> tuple[int, DataFrame]:
+    labels, frame = _prepared(feats)
     train = frame.filter(F.col("split") == "train").checkpoint(eager=True)
     model = M.fit_boosted_trees(train, labels)
     root = registry_dir(spark, source_dir)
@@ -87,93 +82,73 @@ def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def train_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the seven-feature boosted trees, evaluate on the holdout, register as champion."""
-    version, result = _train_served(spark, source_dir)
+    return _train_on(spark, source_dir, stored_gold_features(spark, source_dir))
+
+
+def _train_on(spark: SparkSession, source_dir: str, feats: DataFrame) -> DataFrame:
+    version, result = _train_served(spark, source_dir, feats)
     result = result.checkpoint(eager=True)
     root = registry_dir(spark, source_dir)
     result.withColumn("model_name", F.lit(MODEL_NAME)).write.mode("append").parquet(f"{root}/metrics")
     return result
 
 
-def served_model(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, str]:
-    """The champion model (else version 1), training one first when none is registered."""
+def served_model(spark: SparkSession, source_dir: str, feats: DataFrame | None = None) -> tuple[PipelineModel, str]:
+    """The champion model (else version 1); when none is registered, one is trained first, on ``feats`` if given."""
     root = registry_dir(spark, source_dir)
     version = registry.champion_version(spark, root)
     if version is None:
-        train_denial_model(spark, source_dir)
+        _train_on(spark, source_dir, stored_gold_features(spark, source_dir) if feats is None else feats)
         version = registry.champion_version(spark, root)
     return registry.load(spark, root, version), registry.model_path(root, version)
 
 
-def scored(spark: SparkSession, source_dir: str, keep_features: bool = False) -> DataFrame:
-    model, _ = served_model(spark, source_dir)
-    return M.score_claims(build_gold_features(spark, source_dir), model, keep_features)
-
-
 def score_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Denial probability (4 places) and HIGH/LOW label for every gold claim."""
-    return scored(spark, source_dir).select("claim_id", *M.risk_columns())
+    feats = stored_gold_features(spark, source_dir)
+    model, _ = served_model(spark, source_dir, feats)
+    return M.score_claims(feats, model).select("claim_id", *M.risk_columns())
 
 
-def explained(spark: SparkSession, source_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    """Scores plus per-feature contributions and the two top reasons for the given scored rows."""
-    model, path = served_model(spark, source_dir)
-    if rows is None:
-        rows = M.score_claims(build_gold_features(spark, source_dir), model, keep_features=True)
-    contrib = shap.feature_contributions(spark, rows, list(M.SERVED_FEATURES), model, path)
+def explain_scored(spark: SparkSession, scored: DataFrame, model: PipelineModel, model_path: str) -> DataFrame:
+    """Add per-feature contributions and the two top reasons to scored rows that carry their features."""
+    contrib = shap.feature_contributions(spark, scored, list(M.SERVED_FEATURES), model, model_path, keep=["probability_raw"])
     reasons = F.array(*[F.lit(r) for r in REASONS])
     ranked = F.array_sort(F.transform(
         F.col("contributions"), lambda v, i: F.struct((-F.abs(v)).alias("k"), i.alias("i"))))
     top = F.when(F.col("contributions").isNotNull(), ranked)
-    return (rows.select("claim_id", "probability_raw").join(contrib, on="claim_id")
-            .withColumn("_top", top)
+    return (contrib.withColumn("_top", top)
             .withColumn("reason_1", F.element_at(reasons, F.col("_top")[0]["i"] + 1))
             .withColumn("reason_2", F.element_at(reasons, F.col("_top")[1]["i"] + 1))
             .drop("_top"))
 
 
-def explanations_path(spark: SparkSession, source_dir: str) -> str:
-    _, path = served_model(spark, source_dir)
-    return layer_path(spark, source_dir, "claim_explanations", depends_on=path)
-
-
-def stored_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores, Shapley contributions and top reasons of every claim under the champion model.
-
-    Computed once per input state and model version; contributions,
-    explanations and reason counts all read the stored copy.
-    """
-    _, path = served_model(spark, source_dir)
-    return stored_layer(spark, source_dir, "claim_explanations", lambda: explained(spark, source_dir),
-                        depends_on=path)
-
-
-def explained_rows(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
-    """Explanations of the given scored rows: read from the stored explanations when they
-    exist, else computed for these rows only."""
-    if layer_ready(spark, explanations_path(spark, source_dir)):
-        return stored_explanations(spark, source_dir).join(rows.select("claim_id"), on="claim_id")
-    return explained(spark, source_dir, rows)
+def explained(spark: SparkSession, source_dir: str, high_only: bool = False) -> DataFrame:
+    """Scores, Shapley contributions and top reasons of every claim, or of the high-risk ones, under the champion model."""
+    feats = stored_gold_features(spark, source_dir)
+    model, path = served_model(spark, source_dir, feats)
+    scored = M.score_claims(feats, model, keep_features=True)
+    return explain_scored(spark, scored.filter("probability_raw >= 0.5") if high_only else scored, model, path)
 
 
 def feature_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact tree Shapley value per claim and feature, with the bias, for every scorable claim."""
-    return stored_explanations(spark, source_dir).filter(F.col("contributions").isNotNull()) \
+    return explained(spark, source_dir).filter(F.col("contributions").isNotNull()) \
         .select("claim_id", "contributions", "bias")
 
 
 def explain_all_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score and explain every claim and replace the gold_claim_explanations table."""
-    out = stored_explanations(spark, source_dir).select("claim_id", *M.risk_columns(rounded=False),
-                                                        "reason_1", "reason_2")
-    return publish(out, source_dir, "gold", "gold_claim_explanations")
+    out = explained(spark, source_dir).select("claim_id", *M.risk_columns(rounded=False), "reason_1", "reason_2")
+    return publish(out, source_dir, "gold_claim_explanations")
 
 
 def reason_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-risk claims per ordered pair of top reasons: the distinct policy searches to run."""
-    ex = stored_explanations(spark, source_dir).filter(F.col("probability_raw") >= 0.5)
-    return (ex.groupBy("reason_1", "reason_2").agg(F.count(F.lit(1)).alias("claims"))
-              .withColumn("query_text", F.concat_ws(". ", "reason_1", "reason_2"))
-              .select("reason_1", "reason_2", "query_text", "claims"))
+    return (explained(spark, source_dir, high_only=True)
+            .groupBy("reason_1", "reason_2").agg(F.count(F.lit(1)).alias("claims"))
+            .withColumn("query_text", F.concat_ws(". ", "reason_1", "reason_2"))
+            .select("reason_1", "reason_2", "query_text", "claims"))
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,14 +162,13 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evaluate_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holdout metrics of the served model from its unrounded scores on the test split."""
-    model, _ = served_model(spark, source_dir)
-    feats = build_gold_features(spark, source_dir)
+    feats = stored_gold_features(spark, source_dir)
+    model, _ = served_model(spark, source_dir, feats)
     test = M.holdout_split(feats).filter(F.col("split") == "test")
     return M.evaluate_scores(M.score_claims(test, model))
 
 
-def _baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, _, frame = _prepared(spark, source_dir)
+def _baseline(spark: SparkSession, source_dir: str, frame: DataFrame) -> DataFrame:
     train = frame.filter(F.col("split") == "train")
     test = frame.filter(F.col("split") == "test")
     # Kept in the run folder and loaded back: a freshly fitted model holds its
@@ -214,19 +188,21 @@ def _baseline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_baseline_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic baseline on all eleven features with holdout metrics; leaky by construction."""
-    return _baseline(spark, source_dir).select(
+    _, frame = _prepared(stored_gold_features(spark, source_dir))
+    return _baseline(spark, source_dir, frame).select(
         F.lit(BASELINE_NAME).alias("model_name"), "train_rows", "test_rows", "roc_auc", "accuracy",
         "weighted_precision", "weighted_recall", F.lit(True).alias("leaky"))
 
 
 def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per training run (baseline and served model) on the same split, appended to the run history."""
-    base = _baseline(spark, source_dir).select(
+    feats = stored_gold_features(spark, source_dir)
+    _, frame = _prepared(feats)
+    base = _baseline(spark, source_dir, frame).select(
         F.lit(BASELINE_NAME).alias("model_name"), F.lit(M.params_json(M.LOGISTIC_PARAMS)).alias("params"),
         F.lit(len(M.BASELINE_FEATURES)).alias("n_features"), F.lit(True).alias("leaky"),
         "roc_auc", "accuracy", "weighted_precision", "weighted_recall")
-    model, _ = served_model(spark, source_dir)
-    _, _, _, frame = _prepared(spark, source_dir)
+    model, _ = served_model(spark, source_dir, feats)
     served = M.evaluate_scores(M.score_claims(frame.filter(F.col("split") == "test"), model)).select(
         F.lit(MODEL_NAME).alias("model_name"), F.lit(M.params_json(M.GBT_PARAMS)).alias("params"),
         F.lit(len(M.SERVED_FEATURES)).alias("n_features"), F.lit(False).alias("leaky"),
@@ -235,3 +211,29 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     runs.withColumn("recorded_at", F.current_timestamp()).write.mode("append") \
         .parquet(f"{registry_dir(spark, source_dir)}/run_history")
     return runs
+
+
+def backtest_denial_model(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
+    """Holdout metrics of a model for each year, trained on all earlier years; nothing is registered.
+
+    Vocabularies come from the earlier years too. The metrics are null where
+    the training or the tested claims hold only one label.
+    """
+    numbers = [c for c in M.SERVED_FEATURES if not c.endswith("_idx")]
+    rows = M.fill_counts(M.labelled(gold_features(spark, source_dir))).filter(F.col("date").isNotNull() & M.valid_features(numbers))
+    rows = stored(M.pipeline_input(rows.withColumn("year", F.year("date")), "year"), source_dir, "backtest")
+    years = rows.groupBy("year").agg(F.count(F.lit(1)).alias("rows"), F.min(M.LABEL).alias("low"), F.max(M.LABEL).alias("high"))
+    years = sorted(years.collect(), key=lambda r: r["year"])
+    out = []
+    for i, tested in enumerate(years[1:], 1):
+        before = years[:i]
+        metrics = [None] * 4
+        if min(r["low"] for r in before) < max(r["high"] for r in before) and tested["low"] < tested["high"]:
+            train = rows.filter(F.col("year") < tested["year"])
+            model = M.fit_boosted_trees(train, M.vocabulary_labels(M.category_vocabulary(train)), params)
+            scored = M.score_claims(rows.filter(F.col("year") == tested["year"]), model)
+            found = M.evaluate_scores(scored).first()
+            metrics = [found[m] for m in ("roc_auc", "accuracy", "weighted_precision", "weighted_recall")]
+        out.append((tested["year"], sum(r["rows"] for r in before), tested["rows"], *metrics))
+    return spark.createDataFrame(out, "test_year int, train_rows bigint, test_rows bigint, roc_auc double, accuracy double, "
+                                      "weighted_precision double, weighted_recall double")

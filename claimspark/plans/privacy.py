@@ -28,7 +28,7 @@ def disclosure_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome of every access, appended to the disclosure log table; returns this run's rows."""
     log = privacy.disclosure_log(raw(spark, source_dir, "record_accesses"), raw(spark, source_dir, "patient_records"),
                                  raw(spark, source_dir, "role_permissions"), raw(spark, source_dir, "share_consents"))
-    path = table_location(spark, source_dir, "audit", "disclosure_log")
+    path = table_location(spark, source_dir, "disclosure_log")
     run = uuid.uuid4().hex
     log.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path).filter(F.col("run_id") == run).drop("run_id")

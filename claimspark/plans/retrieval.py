@@ -43,7 +43,7 @@ def embed_policy_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_policy_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Titled, embedded 100-word chunks; replaces the policy index table."""
     index = retrieval.build_policy_index(_documents(spark, source_dir))
-    return publish(index, source_dir, "rag", "policy_index")
+    return publish(index, source_dir, "policy_index")
 
 
 def policy_index(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,6 +64,6 @@ def nearest_vectors(spark: SparkSession, source_dir: str, k: int = 3) -> DataFra
 
 def attach_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy source and passage for every high-risk claim, matched on its two reasons."""
-    high = models.stored_explanations(spark, source_dir).filter(F.col("probability_raw") >= 0.5)
+    high = models.explained(spark, source_dir, high_only=True)
     return policy.attach_policy(high, policy_hits(spark, source_dir)).select(
         "claim_id", "reason_1", "reason_2", "policy_violated", "policy_text")

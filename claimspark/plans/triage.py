@@ -8,56 +8,51 @@ from pyspark.sql import functions as F
 from claimspark.operators import model as M
 from claimspark.operators import policy, requests, rules, triage
 from claimspark.plans import models
-from claimspark.plans.layers import CLAIM_INPUTS, build_gold_features, publish, raw, stored_layer
+from claimspark.plans.layers import gold_features, publish, raw, stored, stored_gold_features
 from claimspark.plans.retrieval import policy_hits
 from claimspark.session import run_dir
 from claimspark.sources.landed import csv_options, restore_empty
 
 
-def triage_frame(spark: SparkSession, source_dir: str, features: DataFrame | None = None) -> DataFrame:
-    """Triage results for every gold claim (not yet published)."""
-    feats = features if features is not None else build_gold_features(spark, source_dir)
+def triage_frame(spark: SparkSession, source_dir: str, feats: DataFrame) -> DataFrame:
+    """Triage results for every claim of ``feats``; only high-risk claims are explained."""
     checked = rules.check_rules(feats)
     failed = triage.rule_fail_results(checked.filter(F.col("n_failures") > 0))
-    model, _ = models.served_model(spark, source_dir)
-    scored = M.score_claims(checked.filter(F.col("n_failures") == 0), model, keep_features=True) \
-        .checkpoint(eager=True)
+    model, path = models.served_model(spark, source_dir, feats)
+    scored = stored(M.score_claims(checked.filter(F.col("n_failures") == 0), model, keep_features=True), source_dir, "scored")
     low = triage.low_risk_results(scored.filter(F.col("probability_raw") < 0.5))
-    high_rows = scored.filter(F.col("probability_raw") >= 0.5)
-    explained = models.explained_rows(spark, source_dir, high_rows)
-    with_policy = policy.attach_policy(explained, policy_hits(spark, source_dir))
-    high = triage.high_risk_results(with_policy)
+    explained = models.explain_scored(spark, scored.filter(F.col("probability_raw") >= 0.5), model, path)
+    high = triage.high_risk_results(policy.attach_policy(explained, policy_hits(spark, source_dir)))
     return triage.with_recommendations(failed.unionByName(low).unionByName(high))
 
 
 def triage_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Triage results of the current claim inputs, policy files and champion model, computed once.
-
-    Request answers, exports, prompts and overviews all read this stored
-    copy instead of scoring and explaining the claims again.
-    """
-    _, model_path = models.served_model(spark, source_dir)
-    return stored_layer(spark, source_dir, "claim_triage", lambda: triage_frame(spark, source_dir),
-                        inputs=(*CLAIM_INPUTS, "policy_files"), depends_on=model_path)
+    """Triage results for every gold claim."""
+    return triage_frame(spark, source_dir, stored_gold_features(spark, source_dir))
 
 
 def claim_triage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Screen every gold claim and replace the triage result table."""
-    return publish(triage_results(spark, source_dir), source_dir, "gold", "claim_triage_results")
+    return publish(triage_results(spark, source_dir), source_dir, "claim_triage_results")
 
 
 def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return triage_results(spark, source_dir).select("claim_id", "ai_recommendation")
 
 
+def generated_recommendations(spark: SparkSession, source_dir: str, generator: triage.Generator) -> DataFrame:
+    """The full triage's recommendations, with notes by the caller's text generator for all flagged claims."""
+    return triage.generated_recommendations(stored(triage_results(spark, source_dir), source_dir, "triage"), generator)
+
+
 def remediation_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
     return triage.remediation_prompts(triage_results(spark, source_dir))
 
 
 def provider_risk_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per provider: claims failing rules, scoring high and scoring low in the full triage."""
-    feats = build_gold_features(spark, source_dir)
-    results = triage_results(spark, source_dir)
+    feats = stored_gold_features(spark, source_dir)
+    results = triage_frame(spark, source_dir, feats)
     joined = results.select("claim_id", "status").join(feats.select("claim_id", "provider_id"), on="claim_id")
     agg = joined.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("claims"),
@@ -94,12 +89,12 @@ def request_id_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_requested_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = requests.requested_claim_ids(raw(spark, source_dir, "api_requests"))
-    return requests.resolve_requested(ids, build_gold_features(spark, source_dir))
+    return requests.resolve_requested(ids, gold_features(spark, source_dir))
 
 
 def triage_requests_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    feats = build_gold_features(spark, source_dir)
-    results = triage_results(spark, source_dir)
+    feats = stored_gold_features(spark, source_dir)
+    results = triage_frame(spark, source_dir, feats)
     ids = requests.requested_claim_ids(raw(spark, source_dir, "api_requests"))
     return requests.answer_requests(ids, feats.select("claim_id"), results)
 

@@ -9,6 +9,8 @@ default to one below the session's warehouse directory.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import hashlib
 import os
 import uuid
@@ -48,6 +50,24 @@ def run_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
     return f"{dataset_dir(spark, source_dir)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_MADE: list[tuple[SparkSession, str]] = []
+
+
+def temporary_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """A fresh folder for one run whose content goes when the program ends."""
+    path = run_dir(spark, source_dir, purpose)
+    _MADE.append((spark, path))
+    return path
+
+
+@atexit.register
+def _remove_temporary() -> None:
+    for spark, path in _MADE:
+        with contextlib.suppress(Exception):  # the session may have ended before the program
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def local_path(path: str) -> str | None:
     """The local file system path of a ``file:`` or plain path, else None."""
     if path.startswith("file:"):

@@ -17,21 +17,6 @@ from claimspark.session import local_path
 
 log = logging.getLogger(__name__)
 
-RAW_TABLES = (
-    "claim_records",
-    "provider_records",
-    "diagnosis_codes",
-    "procedure_costs",
-    "patient_records",
-    "role_permissions",
-    "record_accesses",
-    "share_consents",
-    "api_requests",
-    "policy_files",
-    "embeddings",
-)
-
-
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -52,44 +37,25 @@ def table_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def read_files(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Scan a stored layer in a given format."""
-    return spark.read.format(fmt).options(**options).load(path)
-
-
-def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: tuple[str, ...] = (), **options) -> None:
-    """Write a layer; failures are logged with the target and re-raised."""
-    try:
-        writer = df.write.mode(mode).format(fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-    except Exception:
-        log.exception("writing %s to %s failed", fmt, path)
-        raise
-
-
-def write_table(df: DataFrame, layer: str, name: str, path: str, mode: str = "overwrite",
-                fmt: str = "parquet") -> DataFrame:
-    """Publish ``df`` as table ``layer.name`` stored at ``path`` and return it read back.
+def write_table(df: DataFrame, database: str, name: str, path: str) -> DataFrame:
+    """Publish ``df`` as table ``database.name`` stored at ``path``, and return it read back.
 
-    The layer database is created when missing, located beside the table's
-    folder. Reading the table back gives later steps a short plan rooted at
-    stored files.
+    The database is created when missing, beside the table's folder. Reading
+    the table back gives later steps a short plan rooted at stored files.
     """
     spark = df.sparkSession
-    db_location = path.rstrip("/").rsplit("/", 1)[0] + f"/_{layer}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{db_location}'")
-    qualified = f"`{layer}`.`{name}`"
+    location = path.rstrip("/").rsplit("/", 1)[0] + "/_database"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     try:
-        (df.write.mode(mode).format(fmt).option("path", path).saveAsTable(qualified))
+        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{database}`.`{name}`")
     except Exception:
-        log.exception("publishing %s at %s failed", qualified, path)
+        log.exception("publishing %s.%s at %s failed", database, name, path)
         raise
-    return spark.read.format(fmt).load(path)
+    return spark.read.parquet(path)
 
 
-def read_layer(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """Scan a published table by its qualified name."""
-    return spark.table(f"`{layer}`.`{name}`")
+def published_rows(spark: SparkSession, database: str, name: str) -> int | None:
+    """Rows of a published table, read by its name; None if there is none."""
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        return None
+    return spark.table(f"`{database}`.`{name}`").count()

@@ -9,13 +9,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimspark.operators import model as M
-from claimspark.plans.layers import build_gold_features
+from claimspark.plans.layers import gold_features
 from claimspark.session import shared_dir
 
 
 @pytest.fixture(scope="module")
 def gold(spark, sf001):
-    return build_gold_features(spark, sf001).checkpoint(eager=True)
+    return gold_features(spark, sf001).checkpoint(eager=True)
 
 
 @pytest.fixture(scope="module")
