@@ -163,6 +163,35 @@ def test_mix_keeps_documents_whole(spark):
     assert sum(r["text"] != texts[r["doc_id"]] for r in mixed) <= 4 and all(r["text"] in texts[r["doc_id"]] for r in mixed)
 
 
+def test_shards_and_permutation_decide_what_is_drawn(spark):
+    rng = random.Random(3)
+    texts = {i: " ".join(words(rng, 300)) for i in range(80)}
+    made = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()] + [(0, texts[1], "a"), (0, texts[0], "a")],
+                                 "doc_id long, text string, source string")
+    mix = mixing.Mix(made, {"a": 1, "b": 3}, shards=8)
+    rows = mix.shards().collect()
+    by_shard = Counter((r["_shard"], r["source"]) for r in rows)
+    assert {shard for shard, _ in by_shard} == set(range(8))
+    drawn = Counter({(r["shard"], r["source_no"]): r["n"] for r in mix.drawn().groupBy("shard", "source_no").count().toDF("shard", "source_no", "n").collect()})
+    assert drawn == Counter({(i, j): int(n) for (i, j), n in np.ndenumerate(mix.dealt) if n})
+    # Both texts of the repeated id are themselves.
+    assert all(r["text"] in (texts[r["doc_id"]], texts[1]) or r["text"] in texts[r["doc_id"]] or r["text"] in texts[1] for r in rows)
+    taken = [{(r["doc_id"], r["size"]): r["taken"] for r in m.taken().collect()} for m in (mix, mixing.Mix(made, {"a": 1, "b": 3}, shards=1))]
+    assert taken[0] != taken[1] and sum(taken[0].values()) > 0
+    whole = sum(r["text"] in (texts[r["doc_id"]], texts[1]) for r in rows)
+    assert whole > 0.6 * len(rows)
+
+
+@pytest.mark.parametrize(("counts", "blocks"), [([3, 0, 4, 2], 5), ([1], 9), ([5, 5], 5), ([0, 7], 3), ([0], 4), ([2, 2, 2], 100)])
+def test_passes_repeat_no_block(counts, blocks):
+    found = mixing.lay_out(counts, blocks, "x", 1)
+    seen = Counter((turn, b) for _, turn, first, n in found for b in range(first, first + n))
+    assert all(n == 1 for n in seen.values()) and all(0 <= b < blocks for _, b in seen)
+    assert Counter({shard: 0 for shard in range(len(counts))} | dict(Counter(s for s, _, _, n in found for _ in range(n)))) == Counter(dict(enumerate(counts)))
+    full = sum(counts) // blocks
+    assert all((turn, b) in seen for turn in range(full) for b in range(blocks))
+
+
 def test_packing_is_gapless_and_keeps_tokens(docs, none):
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs.filter("doc_id <> 7"), folder).collect()
