@@ -5,7 +5,8 @@ The pieces are then placed in decreasing length, each into the open sequence
 that it fills most tightly. A segment tree over the remaining capacities
 finds that sequence in logarithmic time. Each task packs the documents that
 it reads, in pools of millions of tokens, so that tokens never move between
-machines and memory stays bounded.
+machines and memory stays bounded. Small partitions are read together, so
+that every task fills a pool and few sequences stay part-filled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from claimspark.session import ship_package
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 POOL_TOKENS = 8_000_000
+#: Bytes of text that a task reads at least, about as much as fills a pool.
+TASK_BYTES = 32 << 20
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long, "
                 "sequence_id long, offset long")
@@ -175,5 +178,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id",
     that repeat an id are separate documents.
     """
     ship_package(docs.sparkSession)
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")) \
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).coalesce(max(1, size // TASK_BYTES)) \
         .mapInArrow(_pack(tokenizer_dir, capacity, end, pool_tokens), PIECE_SCHEMA)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,27 @@ from claimspark.llm.ranking import ranked_documents
 from claimspark.llm.recipes import exact_duplicates
 from claimspark.llm.topk import top_inner_products, whole_numbers
 from claimspark.llm.toxicity import fit_severity, severity
-from claimspark.session import ship_package
+from claimspark.session import shared_dir, ship_package
 from claimspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret key of the pseudonyms, from the session's ``spark.claimspark.pseudonymKey``.
 
-    Set your own: whoever knows the key can turn pseudonyms back.
+    Whoever knows the key can turn pseudonyms back. If it isn't set, a random
+    one is made once and kept in the shared folder, so that later runs give
+    the same pseudonyms.
     """
-    return spark.conf.get("spark.claimspark.pseudonymKey", "change this key").encode()[:64]
+    key = spark.conf.get("spark.claimspark.pseudonymKey", None)
+    if key is None:
+        log.warning("spark.claimspark.pseudonymKey isn't set; using a random key from the shared folder")
+        path = f"{shared_dir(spark)}/llm-pseudonym-key"
+        # "ignore" keeps a key that is there already.
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.mode("ignore").parquet(path)
+        key = spark.read.schema("key string").parquet(path).first()["key"]
+    return key.encode()[:64]
 
 
 def pseudonymised_texts(spark: SparkSession, source_dir: str) -> DataFrame:

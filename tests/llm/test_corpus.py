@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.llm import archive, fingerprints, licences, mixing, neardups, packing, pseudonyms, topk, toxicity
+from claimspark.llm import archive, fingerprints, licences, mixing, neardups, packing, pseudonyms, queries, topk, toxicity
 from claimspark.llm.common import shingle_counts
 from claimspark.llm.maintext import main_text
 
@@ -376,3 +376,33 @@ def test_deeply_nested_pages_take_no_longer_than_flat_ones():
     start = time.process_time()
     text = main_text("<div>deep, " * 8000 + "</b></section>" * 8000)
     assert text.count("deep,") == 8000 and time.process_time() - start < 2
+
+
+def test_small_partitions_are_packed_together(spark):
+    made = spark.createDataFrame([(i, "word " * 100) for i in range(200)], "doc_id long, text string")
+    found = [packing.pack_documents(made.repartition(n), os.environ["TOKENIZER_DIR"]).select("sequence_id").distinct().count() for n in (1, 50)]
+    assert found[0] == found[1]
+
+
+def test_pseudonym_key_is_random_and_kept(spark):
+    key = queries.pseudonym_key(spark)
+    assert len(key) == 64 and queries.pseudonym_key(spark) == key
+    spark.conf.set("spark.claimspark.pseudonymKey", "made up for the test")
+    try:
+        assert queries.pseudonym_key(spark) == b"made up for the test"
+    finally:
+        spark.conf.unset("spark.claimspark.pseudonymKey")
+
+
+def test_pipeline_keeps_clean_documents_and_packs_what_it_keeps(spark, sf001):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    seen = [docs]
+    for name, stage in pipeline.STAGES:
+        seen.append(stage(spark, seen[-1], sf001).checkpoint())
+        if name != "sequences":
+            assert seen[-1].columns == docs.columns
+    toxic = {r["doc_id"] for r in spark.read.parquet(f"{sf001}/labels.parquet").filter("toxic = 1").collect()}
+    clean, single, safe, mixed, packed = ([r["doc_id"] for r in df.select("doc_id").collect()] for df in seen[1:])
+    assert not toxic & set(clean) and len(clean) > 0.8 * (docs.count() - len(toxic))
+    assert set(single) < set(clean) and sorted(safe) == sorted(single) and set(packed) == set(mixed) <= set(safe)
