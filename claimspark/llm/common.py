@@ -64,7 +64,7 @@ def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` distinct words."""
 
-    limit = 1_000_000
+    limit = 250_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:

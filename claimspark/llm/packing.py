@@ -100,7 +100,7 @@ class Tokens(dict):
     split = re.compile(rf" ?[{letters}]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\s{letters}0-9]+|\s+(?!\S)|\s+")
     other = re.compile("[^\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u017f\u2013\u2014\u2018-\u201e\u2026\u20ac]")
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    limit = 1_000_000
+    limit = 250_000
 
     def __init__(self, folder: str) -> None:
         import tiktoken
