@@ -42,7 +42,7 @@ BLOCK_RUNS, TEXT_RUNS = 400_000, 400
 #: Slots of two signatures that are compared at a time.
 SLOTS_AT_ONCE = 1 << 24
 #: Distinct runs whose documents are signed together.
-TOGETHER = 400_000
+TOGETHER = 100_000
 BLOCK = ["band", "row", "col"]
 SIGNED = ["id", "k1", "k2", "size", "slots", "bands"]
 
