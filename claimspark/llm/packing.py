@@ -28,9 +28,9 @@ from claimspark.session import ship_package
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-POOL_TOKENS = 8_000_000
+POOL_TOKENS = 2_000_000
 #: Bytes of text that a task reads at least, about as much as fills a pool.
-TASK_BYTES = 32 << 20
+TASK_BYTES = 8 << 20
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long, "
                 "sequence_id long, offset long")
@@ -100,7 +100,7 @@ class Tokens(dict):
     split = re.compile(rf" ?[{letters}]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\s{letters}0-9]+|\s+(?!\S)|\s+")
     other = re.compile("[^\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u017f\u2013\u2014\u2018-\u201e\u2026\u20ac]")
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    limit = 250_000
+    limit = 100_000
 
     def __init__(self, folder: str) -> None:
         import tiktoken
@@ -135,6 +135,7 @@ def _pack(folder: str, capacity: int, end: int, pool_tokens: int):
         tail = np.array([end], "<u4").tobytes()
         first, pool, size = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
+            text = None
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = tokens.of(text.as_py() or "") + tail
                 n, start, piece = len(ids) // 4, 0, 0
@@ -146,6 +147,9 @@ def _pack(folder: str, capacity: int, end: int, pool_tokens: int):
                 if size >= pool_tokens:
                     used = yield from _emit(pool, capacity, first)
                     first, pool, size = first + used, [], 0
+            # Let go of this batch before the next one is read.
+            del batch, text
+            pa.default_memory_pool().release_unused()
         if pool:
             yield from _emit(pool, capacity, first)
 
