@@ -298,6 +298,28 @@ def test_archive_round_trip(spark, tmp_path):
     assert archive.read_payload(spark, made, archive.find_captures(spark, made, "http://b.example")[0]).decode() == same
 
 
+def test_revisits_are_resolved_through_many_blocks(spark, tmp_path):
+    """Repeated ids and addresses, no address, an address longer than a key, and blocks of three captures."""
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, 10 + i)) + "é" * 60 for i in range(12)]
+    urls = [None, "", "http://a.example/" + "x" * 3000, *(f"http://www.h{i}.example/p" for i in range(9))]
+    rows = [(i, rng.choice(urls), rng.choice(texts)) for i in range(150)] + [(7, urls[3], "other " * 30), (7, urls[3], "other " * 30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    made = archive.write_archive(pages, str(tmp_path / "archive"), block_lines=3)
+    assert spark.read.parquet(made.directory).count() > 40
+    least = {t: min(i for i, _, u in rows if u == t) for _, _, t in rows}
+    want = sorted((i, archive.url_key(u), len(t.encode()), -1 if least[t] == i else least[t]) for i, u, t in rows)
+    got = archive.captures(spark, made).collect()
+    assert sorted((r["page_id"], r["key"], r["payload_bytes"], -1 if r["refers_to"] is None else r["refers_to"]) for r in got) == want
+    for url in urls[2:5]:
+        assert [c["page_id"] for c in archive.find_captures(spark, made, url)] == sorted(i for i, u, _ in rows if u == url)
+
+
+def test_empty_tables_give_an_archive_without_captures(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert archive.captures(spark, archive.write_archive(pages, str(tmp_path / "archive"))).count() == 0
+
+
 def test_notices_are_found_where_they_stand():
     known = licences.Notices(licences.NOTICES)
     text = "Intro words. Released under the MIT License.\nMore text and Licensed under the Apache License, Version 2.0. Released under the MIT License."
