@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A number holds a hash above and a place in the text in its lowest bits.
-PLACE_BITS = 22
+#: A number holds a hash above and a place in the text in its lowest bits, which suffice for the longest string.
+PLACE_BITS = 31
 SLOT_SHIFT = 58
 ROWS_TOGETHER = 500
 MOST_RANGES = 10_000
