@@ -120,6 +120,19 @@ def lower_median(df: DataFrame, value: str, by: Sequence[str] = (), weight: str
                   .groupBy(*by).agg(F.min(value).alias("median")))
 
 
+def quartiles(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Exact ``lower_quartile`` and ``upper_quartile`` per group: the smallest values with at least
+    25% and 75% of the group's rows at or below them.
+
+    Works on counts per (group, value) and a skew-safe running sum, as :func:`lower_median` does.
+    """
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(counts, "_n", value, by)
+    return ranked.groupBy(*by).agg(
+        F.min(F.when(F.col("_cum") * 4 >= F.col("_tot"), F.col(value))).alias("lower_quartile"),
+        F.min(F.when(F.col("_cum") * 4 >= F.col("_tot") * 3, F.col(value))).alias("upper_quartile"))
+
+
 def approx_median(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """An observed value near the lower median (relative rank error 1/accuracy), in one pass."""
     base = df.filter(F.col(value).isNotNull())

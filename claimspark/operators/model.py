@@ -157,17 +157,18 @@ def pipeline_input(features: DataFrame, *keep: str) -> DataFrame:
     return features.select(*cols)
 
 
-def score_claims(features: DataFrame, model: PipelineModel, keep_features: bool = False) -> DataFrame:
-    """Denial probability and label for every claim; none is dropped.
+def score_claims(features: DataFrame, model: PipelineModel, keep_features: bool = False,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Denial probability and label for every claim, with the columns to ``keep``; no claim is dropped.
 
     Rows with a null or NaN feature keep a null score. A claim's score
     depends only on its own row and the model.
     """
-    scored = model.transform(pipeline_input(features))
+    scored = model.transform(pipeline_input(features, *keep))
     ok = valid_features(SERVED_FEATURES)
     prob = F.when(ok, vector_to_array("probability")[1])
     out = scored.withColumn("probability_raw", prob)
-    cols = ["claim_id", "probability_raw"]
+    cols = ["claim_id", "probability_raw", *keep]
     if keep_features:
         cols += list(SERVED_FEATURES)
     if LABEL in features.columns:
@@ -233,6 +234,24 @@ def evaluate_scores(scored: DataFrame, score: str = "probability_raw", label: st
     )
 
 
+def high_risk_share_by_month(scored: DataFrame) -> DataFrame:
+    """Scored and high-risk claims of each month, beside the high-risk share of the labelled test claims.
+
+    ``scored`` holds probabilities, labels and dates. Undated claims belong
+    to no month, but count in the test share. Shares of nothing are null.
+    """
+    is_scored = F.col("probability_raw").isNotNull()
+    is_high = risk_label("probability_raw") == "HIGH"
+    tested = F.col(LABEL).isNotNull() & (F.col("split") == "test")
+    months = holdout_split(scored).groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count_if(is_scored).alias("scored"), F.count_if(is_high).alias("high"),
+        F.count_if(is_scored & tested).alias("tested"), F.count_if(is_high & tested).alias("tested_high"))
+    everything = Window.partitionBy(F.lit(0))  # one row for each month
+    holdout = F.try_divide(F.sum("tested_high").over(everything).cast("double"), F.sum("tested").over(everything))
+    return months.withColumn("holdout_share", holdout).filter(F.col("month").isNotNull()).select(
+        "month", "scored", "high", F.try_divide(F.col("high").cast("double"), F.col("scored")).alias("high_share"), "holdout_share")
+
+
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     """The served features with the boosted model's normalised importance."""
     gbt = model.stages[-1]

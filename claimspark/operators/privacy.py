@@ -72,11 +72,12 @@ def consent_gate(accesses: DataFrame, consents: DataFrame) -> DataFrame:
 
 
 def disclosure_log(accesses: DataFrame, records: DataFrame, permissions: DataFrame,
-                   consents: DataFrame) -> DataFrame:
+                   consents: DataFrame, *keep: str) -> DataFrame:
     """Every access with its outcome: 'allowed', 'blocked' or 'consent' (awaiting a decision or review).
 
     Views of patients without a record are left out. Amendment requests are
-    logged for review and never applied.
+    logged for review and never applied. ``keep`` adds the access's
+    ``recipient`` or ``user_patient_id``.
     """
     known = records.select("patient_id", F.lit(True).alias("_known"))
     roles = broadcast_if_small(permissions.select("role", F.lit(True).alias("_role_ok")), PERMISSION_ROWS_BOUND)
@@ -95,7 +96,31 @@ def disclosure_log(accesses: DataFrame, records: DataFrame, permissions: DataFra
                .when(F.col("action") == "amend_request", F.lit("consent"))
                .when(F.col("action") == "notice_ack", F.lit("allowed")))
     return decided.select("access_id", F.col("accessed_at").alias("time"), "user_name", "role", "patient_id",
-                          "action", status.alias("status"))
+                          "action", status.alias("status"), *keep)
+
+
+def disclosure_accounting(log: DataFrame, permissions: DataFrame) -> DataFrame:
+    """Who saw or received each patient's data, when, how often and which fields.
+
+    ``log`` holds the outcome of every access, with its recipient. Views by
+    patient accounts, and by roles that may see no field, disclose nothing.
+    A party's fields are those that its roles allowed in any of its views;
+    shares list none.
+    """
+    perms = broadcast_if_small(permissions.select("role", "allowed_fields"), PERMISSION_ROWS_BOUND)
+    seen = F.array_intersect(F.array(*[F.lit(f) for f in MASKABLE_FIELDS]), F.col("allowed_fields"))
+    is_view = F.col("action") == "view"
+    took_place = (F.col("status") == "allowed") & (
+        (F.col("action") == "share") | (is_view & (F.col("role") != "Patient") & (F.size("seen") > 0)))
+    rows = log.join(perms, on="role", how="left").withColumn("seen", F.coalesce(seen, F.array().cast("array<string>")))
+    # One flag for each field, so that a group never gathers more than seven values.
+    flags = [F.bool_or(is_view & F.array_contains("seen", f)).alias(f"saw_{f}") for f in MASKABLE_FIELDS]
+    groups = rows.filter(took_place).groupBy(
+        "patient_id", F.col("action").alias("kind"), F.when(is_view, F.col("user_name")).otherwise(F.col("recipient")).alias("party")
+    ).agg(F.count(F.lit(1)).alias("disclosures"), F.min("time").alias("first_at"), F.max("time").alias("last_at"), *flags)
+    fields = F.array_compact(F.array(*[F.when(F.col(f"saw_{f}"), F.lit(f)) for f in sorted(MASKABLE_FIELDS)]))
+    return groups.select("patient_id", "kind", "party", "disclosures", "first_at", "last_at",
+                         F.when(F.col("kind") == "view", fields).alias("fields"))
 
 
 def mask_partial(records: DataFrame) -> DataFrame:

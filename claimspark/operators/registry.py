@@ -38,9 +38,11 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 def register(spark: SparkSession, root: str, model: PipelineModel, model_name: str, params: str,
              champion: bool = True) -> int:
-    """Save ``model`` as the next version, record it and optionally make it champion."""
-    existing = versions(spark, root)
-    version = (max(existing) + 1) if existing else 1
+    """Save ``model`` as the next version, record it and optionally make it champion.
+
+    Version 1 serves when no champion is named, so a candidate never gets that number.
+    """
+    version = max(versions(spark, root), default=0 if champion else 1) + 1
     model.write().overwrite().save(f"{root}/versions/{version}/model")
     row = [(version, model_name, params, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, _RUN_SCHEMA).write.mode("append").parquet(f"{root}/runs")
@@ -59,6 +61,14 @@ def champion_version(spark: SparkSession, root: str) -> int | None:
     return 1 if 1 in versions(spark, root) else None
 
 
+def named_version(spark: SparkSession, root: str, name: str) -> int:
+    """The version of exactly this name; an error if there is none."""
+    found = {str(v): v for v in versions(spark, root)}
+    if name not in found:
+        raise ValueError(f"there is no model version {name!r}; saved versions: {', '.join(found) or 'none'}")
+    return found[name]
+
+
 def model_path(root: str, version: int) -> str:
     return f"{root}/versions/{version}/model"
 

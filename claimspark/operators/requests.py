@@ -140,6 +140,24 @@ def audit_responses(requests: DataFrame, summary: DataFrame) -> DataFrame:
              "metrics")
 
 
+def claim_review_trail(requests: DataFrame, gold: DataFrame) -> DataFrame:
+    """Who screened each claim through requests that succeeded, when and how often.
+
+    A reviewer is the e-mail address that the request's token claims, else
+    the client's address. Unknown claims are left out, and an ID that a
+    request repeats counts once.
+    """
+    shown = requests.filter(F.col("completed_at").isNotNull() & F.col("error_detail").isNull())
+    who = request_identities(shown).select(
+        "request_id", F.col("user_email").isNotNull().alias("identified"), F.coalesce("user_email", "client_ip").alias("reviewer"))
+    asked = requested_claim_ids(shown).select("request_id", "claim_id").distinct()
+    rows = asked.join(who, "request_id").join(shown.select("request_id", "received_at"), "request_id") \
+                .join(gold.select("claim_id", "patient_id"), "claim_id")
+    return rows.groupBy("claim_id", "identified", "reviewer", "patient_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+    ).select("claim_id", "identified", "reviewer", "patient_id", "requests", "first_at", "last_at")
+
+
 def append_audit(events: DataFrame, source_dir: str, kind: str) -> DataFrame:
     """Append this run's events to the audit table and return them read back.
 

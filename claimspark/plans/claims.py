@@ -163,3 +163,8 @@ def historical_claim_features(spark: SparkSession, source_dir: str) -> DataFrame
 def resubmission_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule failures and amount of the first and the last submission of claims sent more than once."""
     return history.resubmission_outcomes(raw(spark, source_dir, "claim_records"))
+
+
+def billing_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims billed far outside what is usual for their procedure."""
+    return quality.billing_outliers(stored(gold_base(spark, source_dir), source_dir, "gold-base"))

@@ -247,3 +247,13 @@ SELECT source, {_NORM.format(c='raw')} AS normalized_code, list_sort(list(DISTIN
        count(*) AS n_rows
 FROM spellings WHERE raw IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT raw) >= 2"""
+BILLING_OUTLIERS_SQL = f"""WITH {GOLD_CTE},
+known AS (SELECT claim_id, procedure_code, billed_amount FROM gold_base
+          WHERE procedure_code NOT IN ('', 'UNKNOWN') AND billed_amount IS NOT NULL AND NOT isnan(billed_amount)),
+usual AS (SELECT procedure_code, quantile_disc(billed_amount, 0.25) AS lower_quartile,
+                 quantile_disc(billed_amount, 0.75) AS upper_quartile FROM known GROUP BY procedure_code)
+SELECT claim_id, procedure_code, billed_amount, lower_quartile, upper_quartile,
+       CASE WHEN billed_amount > upper_quartile THEN 'high' ELSE 'low' END AS direction
+FROM known JOIN usual USING (procedure_code)
+WHERE billed_amount > upper_quartile + 1.5 * (upper_quartile - lower_quartile)
+   OR billed_amount < lower_quartile - 1.5 * (upper_quartile - lower_quartile)"""

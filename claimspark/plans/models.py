@@ -7,6 +7,11 @@ first when the registry is empty.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +24,9 @@ from claimspark.session import dataset_dir, run_dir
 
 MODEL_NAME = "boosted_trees"
 BASELINE_NAME = "logistic_regression"
+# Numbers of trees and their depths to compare, and the folds to compare them on.
+TREE_SETTINGS = ((20, 3), (20, 6), (100, 3), (100, 6))
+FOLDS = 3
 # Reason text for each served feature, in feature order.
 REASONS = (
     "Billed amount is unusually high",
@@ -103,6 +111,12 @@ def served_model(spark: SparkSession, source_dir: str, feats: DataFrame | None =
     return registry.load(spark, root, version), registry.model_path(root, version)
 
 
+def saved_model(spark: SparkSession, source_dir: str, version: int) -> tuple[PipelineModel, str]:
+    """One saved model version, champion or not."""
+    root = registry_dir(spark, source_dir)
+    return registry.load(spark, root, version), registry.model_path(root, version)
+
+
 def score_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Denial probability (4 places) and HIGH/LOW label for every gold claim."""
     feats = stored_gold_features(spark, source_dir)
@@ -168,6 +182,13 @@ def evaluate_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.evaluate_scores(M.score_claims(test, model))
 
 
+def high_risk_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of claims scored high in each claim month next to the holdout share, to spot drift of the model."""
+    feats = stored_gold_features(spark, source_dir)
+    model, _ = served_model(spark, source_dir, feats)
+    return M.high_risk_share_by_month(M.score_claims(feats, model, keep=["date"]))
+
+
 def _baseline(spark: SparkSession, source_dir: str, frame: DataFrame) -> DataFrame:
     train = frame.filter(F.col("split") == "train")
     test = frame.filter(F.col("split") == "test")
@@ -237,3 +258,45 @@ def backtest_denial_model(spark: SparkSession, source_dir: str, params: dict | N
         out.append((tested["year"], sum(r["rows"] for r in before), tested["rows"], *metrics))
     return spark.createDataFrame(out, "test_year int, train_rows bigint, test_rows bigint, roc_auc double, accuracy double, "
                                       "weighted_precision double, weighted_recall double")
+
+
+def tune_denial_model(spark: SparkSession, source_dir: str, settings: Sequence[tuple[int, int]] = TREE_SETTINGS) -> DataFrame:
+    """Compare ``settings`` (trees, depth) by three-fold cross-validation and save the best as a candidate version.
+
+    Folds depend on the claim alone, and vocabularies come from the folds
+    trained on. A test counts only if the rows trained on and those tested
+    both hold both labels; without any such test no setting is best and
+    nothing is saved. Ties go to fewer trees, then to less depth. The
+    champion stays.
+    """
+    numbers = [c for c in M.SERVED_FEATURES if not c.endswith("_idx")]
+    rows = M.holdout_split(M.fill_counts(M.labelled(gold_features(spark, source_dir)))).filter(M.valid_features(numbers))
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "claim_id"), F.lit(FOLDS)).cast("int")
+    rows = stored(M.pipeline_input(rows.withColumn("fold", fold), "split", "fold"), source_dir, "tuning")
+    train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
+    labels = {r["fold"]: set(r["labels"]) for r in train.groupBy("fold").agg(F.collect_set(M.LABEL).alias("labels")).collect()}
+
+    def fitted(part: DataFrame, trees: int, depth: int) -> PipelineModel:
+        vocabulary = M.vocabulary_labels(M.category_vocabulary(part))
+        return M.fit_boosted_trees(part, vocabulary, {"maxIter": trees, "maxDepth": depth})
+
+    def area(tested: int, trees: int, depth: int) -> float:
+        model = fitted(train.filter(F.col("fold") != tested), trees, depth)
+        return M.evaluate_scores(M.score_claims(train.filter(F.col("fold") == tested), model)).first()["roc_auc"]
+
+    counted = [f for f in labels if len(labels[f]) == 2 and len(set().union(*(labels[o] for o in labels if o != f))) == 2]
+    runs = [(f, trees, depth) for trees, depth in settings for f in counted]
+    with ThreadPoolExecutor(FOLDS) as pool:  # the folds of a setting are trained side by side
+        areas = list(pool.map(inheritable_thread_target(spark)(lambda run: area(*run)), runs))
+    means = {s: sum(a for a, run in zip(areas, runs) if run[1:] == s) / len(counted) if counted else None for s in map(tuple, settings)}
+    best = min(means, key=lambda s: (-means[s], *s)) if counted else None
+    version = holdout = None
+    if best:
+        model = fitted(train, *best)
+        params = dict(M.GBT_PARAMS, maxIter=best[0], maxDepth=best[1])
+        version = str(registry.register(spark, registry_dir(spark, source_dir), model, MODEL_NAME, M.params_json(params), champion=False))
+        holdout = M.evaluate_scores(M.score_claims(test, model)).first()["roc_auc"]
+        holdout = None if math.isnan(holdout) else holdout
+    found = [(*s, mean, s == best, *((version, holdout) if s == best else (None, None))) for s, mean in means.items()]
+    return spark.createDataFrame(found, "trees int, depth int, mean_roc_auc double, best boolean, candidate_version string, "
+                                        "holdout_roc_auc double")

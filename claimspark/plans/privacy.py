@@ -36,3 +36,11 @@ def disclosure_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partial_masking(spark: SparkSession, source_dir: str) -> DataFrame:
     return privacy.mask_partial(raw(spark, source_dir, "patient_records"))
+
+
+def disclosure_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each patient, who has seen or received their data, which fields, when and how often."""
+    permissions = raw(spark, source_dir, "role_permissions")
+    log = privacy.disclosure_log(raw(spark, source_dir, "record_accesses"), raw(spark, source_dir, "patient_records"),
+                                 permissions, raw(spark, source_dir, "share_consents"), "recipient")
+    return privacy.disclosure_accounting(log, permissions)

@@ -58,3 +58,15 @@ SELECT patient_id, {_INITIALS.format(c='name')} AS name,
        'XXX-XXX-' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 4) AS phone,
        {_INITIALS.format(c='doctor')} AS doctor
 FROM patient_records"""
+
+DISCLOSURE_ACCOUNTING_SQL = f"""WITH log AS ({DISCLOSURE_LOG_SQL}),
+shown AS (
+  SELECT l.*, a.recipient, list_sort(list_intersect(p.allowed_fields, {list(_FIELDS)})) AS seen
+  FROM log l JOIN record_accesses a ON l.access_id = a.access_id LEFT JOIN role_permissions p ON l.role = p.role
+  WHERE l.status = 'allowed'
+)
+SELECT patient_id, action AS kind, CASE action WHEN 'view' THEN user_name ELSE recipient END AS party,
+       count(*) AS disclosures, min(time) AS first_at, max(time) AS last_at,
+       CASE action WHEN 'view' THEN list_sort(list_distinct(flatten(list(seen)))) END AS fields
+FROM shown WHERE action = 'share' OR (action = 'view' AND role <> 'Patient' AND len(seen) > 0)
+GROUP BY patient_id, action, party"""

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import model as M
-from claimspark.operators import policy, requests, rules, triage
+from claimspark.operators import policy, registry, requests, rules, triage
 from claimspark.plans import models
-from claimspark.plans.layers import gold_features, publish, raw, stored, stored_gold_features
+from claimspark.plans.layers import gold_base, gold_features, publish, raw, stored, stored_gold_features
 from claimspark.plans.retrieval import policy_hits
 from claimspark.session import run_dir
 from claimspark.sources.landed import csv_options, restore_empty
 
 
-def triage_frame(spark: SparkSession, source_dir: str, feats: DataFrame) -> DataFrame:
-    """Triage results for every claim of ``feats``; only high-risk claims are explained."""
+def triage_frame(spark: SparkSession, source_dir: str, feats: DataFrame, version: int | None = None) -> DataFrame:
+    """Triage results for every claim of ``feats``, by the champion or the model ``version``; only high-risk claims are explained."""
     checked = rules.check_rules(feats)
     failed = triage.rule_fail_results(checked.filter(F.col("n_failures") > 0))
-    model, path = models.served_model(spark, source_dir, feats)
+    model, path = models.served_model(spark, source_dir, feats) if version is None else models.saved_model(spark, source_dir, version)
     scored = stored(M.score_claims(checked.filter(F.col("n_failures") == 0), model, keep_features=True), source_dir, "scored")
     low = triage.low_risk_results(scored.filter(F.col("probability_raw") < 0.5))
     explained = models.explain_scored(spark, scored.filter(F.col("probability_raw") >= 0.5), model, path)
@@ -36,6 +36,23 @@ def claim_triage(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(triage_results(spark, source_dir), source_dir, "claim_triage_results")
 
 
+def claim_triage_by_version(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Screen every gold claim with the model version of this ``name``, to compare it with the champion.
+
+    An unknown name is an error. Neither the champion nor the published
+    triage results change.
+    """
+    version = registry.named_version(spark, models.registry_dir(spark, source_dir), name)
+    results = triage_frame(spark, source_dir, stored_gold_features(spark, source_dir), version)
+    return results.select(F.lit(name).alias("model_version"), *triage.RESULT_COLUMNS)
+
+
+def remediation_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each provider's flagged claims, numbered by the money at risk."""
+    feats = stored_gold_features(spark, source_dir)
+    return triage.remediation_worklist(triage_frame(spark, source_dir, feats), feats)
+
+
 def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return triage_results(spark, source_dir).select("claim_id", "ai_recommendation")
 
@@ -124,3 +141,8 @@ def audit_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def request_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.request_identities(raw(spark, source_dir, "api_requests"))
+
+
+def claim_review_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who screened each claim through the service, when and how often."""
+    return requests.claim_review_trail(raw(spark, source_dir, "api_requests"), gold_base(spark, source_dir))

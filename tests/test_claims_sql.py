@@ -24,6 +24,7 @@ CASES = [
     ("claim_precheck", claims.claim_precheck, claims_sql.CLAIM_PRECHECK_SQL),
     ("claim_trends", claims.claim_trends, claims_sql.CLAIM_TRENDS_SQL),
     ("orphan_references", claims.orphan_references, claims_sql.ORPHAN_REFERENCES_SQL),
+    ("billing_outliers", claims.billing_outliers, claims_sql.BILLING_OUTLIERS_SQL),
     ("null_audit", claims.null_audit, claims_sql.NULL_AUDIT_SQL),
     ("expectation_counts", claims.expectation_counts, claims_sql.EXPECTATION_COUNTS_SQL),
     ("code_collisions", claims.code_collisions, claims_sql.CODE_COLLISIONS_SQL),

@@ -16,6 +16,7 @@ CASES = [
     ("own_record_views", privacy.own_record_views, privacy_sql.OWN_RECORD_VIEWS_SQL),
     ("consent_gate", privacy.consent_gate, privacy_sql.CONSENT_GATE_SQL),
     ("disclosure_log", privacy.disclosure_log, privacy_sql.DISCLOSURE_LOG_SQL),
+    ("disclosure_accounting", privacy.disclosure_accounting, privacy_sql.DISCLOSURE_ACCOUNTING_SQL),
     ("partial_masking", privacy.partial_masking, privacy_sql.PARTIAL_MASKING_SQL),
 ]
 
