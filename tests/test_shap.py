@@ -130,3 +130,26 @@ def test_leaf_table_matches_definition():
                     g = lambda S: math.prod(o[j] if j in S else z[j] for j in range(3))
                     want += w * (g(set(s) | {i}) - g(set(s)))
             assert abs(table[p, i] - want) < 1e-12
+
+
+def test_a_deep_tree_takes_few_lookups_and_keeps_its_sums():
+    rnd = random.Random(3)
+    nodes = {}
+
+    def grow(nid, depth, count):
+        if depth == 0:
+            nodes[nid] = {"leftChild": -1, "rightChild": -1, "prediction": rnd.gauss(0, 1), "rawCount": count}
+            return
+        nodes[nid] = {"leftChild": 2 * nid + 1, "rightChild": 2 * nid + 2, "prediction": 0.0, "rawCount": count,
+                      "featureIndex": rnd.randrange(7), "threshold": rnd.random()}
+        part = rnd.randint(1, 9) * count // 10
+        grow(2 * nid + 1, depth - 1, part)
+        grow(2 * nid + 2, depth - 1, count - part)
+
+    grow(0, 6, 10**9)
+    compiled, bias = shap.compile_trees({0: nodes}, [0.5], 7)
+    assert len(compiled.tables) == 8  # for 64 leaves
+    x = np.array([[rnd.random() for _ in range(7)] for _ in range(3)])
+    for row, found in zip(x, shap.contributions(x, compiled)):
+        assert abs(bias + found.sum() - _expectation(nodes, row, set(range(7)))) < 1e-9
+        assert np.allclose(found, _brute_force({0: nodes}, [0.5], row), atol=1e-9)
