@@ -136,3 +136,9 @@ def test_baseline_survives_a_session_that_used_observations(spark, sf001):
     assert seen.get["n"] == 3
     row = jobs.train_baseline_logistic(spark, sf001).first()
     assert row["train_rows"] > 0 and 0.0 <= row["roc_auc"] <= 1.0
+
+
+def test_small_tables_are_learnt_by_one_task(spark):
+    rows = spark.range(1000).selectExpr("string(id) AS claim_id").repartition(8)
+    assert M.training_rows(rows).rdd.getNumPartitions() == 1
+    assert M.training_rows(rows).count() == 1000
