@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from claimspark.operators.common import lower_median, running_total
+from claimspark.operators.common import keep_first, lower_median, running_total
 
 
 def _brute_lower_median(values):
@@ -60,3 +60,13 @@ def test_running_total_spans_ranges(spark):
         for o, n in mine:
             acc += n
             assert out[(g, o)] == (acc, total)
+
+
+def test_first_rows_carry_no_column_twice(spark):
+    rows = [("a", None, 2, "x"), ("a", 3.0, 1, None), ("a", 3.0, 1, "w"), ("b", None, None, "z"), (None, 1.0, 5, "n")]
+    df = spark.createDataFrame(rows, "key string, amount double, number int, other string")
+    best = keep_first(df, ["key"], ["amount", "number"])
+    assert {tuple(r) for r in best.collect()} == {("a", 3.0, 1, None), ("b", None, None, "z"), (None, 1.0, 5, "n")}
+    carried = keep_first(df, ["key"], ["amount", "number"])._jdf.queryExecution().analyzed().toString()
+    aggregate = next(line for line in carried.splitlines() if "Aggregate [" in line)
+    assert "other#" in aggregate and "amount, amount#" not in aggregate
