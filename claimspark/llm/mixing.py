@@ -1,19 +1,20 @@
 """Mixing the sources of a corpus to target weights, as blocks drawn without bias.
 
-The words of each source form one long line that is cut into blocks of equal
-length. The mix is a number of output shards; how many blocks of each source
-a shard gets is a multinomial draw, conditioned on each source's total so
-that the targets are met. The draws of a source come in passes over its line.
-In every pass, the blocks of a shard are one stretch of neighbours, and a
-pseudorandom permutation of all stretches, and of the blocks that a partial
-pass leaves out, says where in the line each of them lies. So a block recurs
-only after all others of its source, no list of drawn blocks is ever
-shuffled or kept, and documents stay whole but where a stretch begins or ends.
+The documents of each source form one long line, which is cut into blocks
+where documents begin. The mix is a number of output shards; how many blocks
+of each source a shard gets is a multinomial draw, conditioned on each
+source's total so that the targets are met. The draws of a source come in
+passes over its blocks. In every pass a pseudorandom permutation of the single
+blocks says which one is drawn next, so a block recurs only after all others of
+its source, and no list of drawn blocks is ever shuffled or kept. Another
+permutation mixes the blocks of all sources within their shard. Documents stay
+whole, but for the one where a source's last pass meets its target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from claimspark.llm.common import mix64, stored
 from claimspark.session import ship_package
 
-#: Words of a block at most; all blocks of a source have equally many, give or take one.
+#: Stretch of a source's line whose documents make a block: those that begin there, with all their words.
 BLOCK_WORDS = 256
 MOST_PASSES = 3
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Words of an output shard, about 400 MB of text.
 SHARD_WORDS = 1 << 26
-#: Neighbouring draws of a shard that are written by one task.
+#: Neighbouring draws that are laid out together, or written by one task.
 DRAWS_TOGETHER = 1 << 13
 #: Parts into which the line of each source is dealt, so that a large source isn't laid out by one task.
 STRETCHES = 1024
@@ -92,26 +93,29 @@ def deal_shards(blocks: Sequence[int], shards: int, seed: int) -> np.ndarray:
     return np.array([*rows, left])
 
 
-def lay_out(counts: Sequence[int], n_blocks: int, name: str, seed: int) -> list[tuple[int, int, int, int]]:
-    """Where the draws of each shard lie: ``(shard, turn, first block, blocks)``, one row for each pass it takes part in."""
-    found, turn, left, stretches = [], 0, n_blocks, []
-    last = max((i for i, n in enumerate(counts) if n), default=-1)
-    for shard, count in enumerate(counts):
-        while count:
-            some = min(count, left)
-            stretches.append((shard, some))
-            count, left = count - some, left - some
-            if left and (count or shard != last):
-                continue
-            # The pass is complete: order its stretches and the blocks that it leaves out.
-            own = xxhash.xxh3_64_intdigest(f"{name}/{turn}", seed)
-            places = permuted(np.arange(len(stretches)), len(stretches) + left, own)
-            order, before = np.argsort(places), 0
-            for k, i in enumerate(order.tolist()):
-                found.append((stretches[i][0], turn, int(places[i]) - k + before, stretches[i][1]))
-                before += stretches[i][1]
-            turn, left, stretches = turn + 1, n_blocks, []
-    return found
+def lay_out(counts: Sequence[int], n_blocks: int, name: str, seed: int, first: int = 0, last: int | None = None) -> np.ndarray:
+    """The draws of a source from ``first`` to before ``last``: rows of ``(shard, turn, block, 1)``, each a single block.
+
+    ``counts`` says how many draws each shard gets. Every turn is a pass over
+    all blocks in an order of its own.
+    """
+    ends = np.cumsum(np.asarray(counts, np.int64))
+    draws = np.arange(first, ends[-1] if last is None else last)
+    turns, block = draws // n_blocks, draws % n_blocks
+    for turn in np.unique(turns):
+        some = turns == turn
+        block[some] = permuted(block[some], n_blocks, xxhash.xxh3_64_intdigest(f"{name}/{turn}", seed))
+    return np.column_stack([np.searchsorted(ends, draws, side="right"), turns, block, np.ones_like(draws)])
+
+
+def words_before(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` and the words ``before`` each in its source, in the order of their ``stretch`` and then of ``order``."""
+    earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    bases = rows.groupBy("source_no", "stretch").agg(F.sum("size").alias("words")) \
+        .select("source_no", "stretch", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
+    within = Window.partitionBy("source_no", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(bases, ["source_no", "stretch"]) \
+        .withColumn("before", F.col("base") + F.col("within")).drop("base", "within")
 
 
 class Mix:
@@ -119,8 +123,9 @@ class Mix:
 
     ``weights`` maps sources to weights; by default the sources in code
     point order, null last, weigh 1, 2, 3 and so on in turn. ``shards`` is
-    one for every 64 million words unless given. Sources are few enough to list. Null and empty texts have size 0 and are never
-    drawn. Rows that repeat an id are separate documents.
+    one for every 64 million words unless given. Sources are few enough to
+    list. Null and empty texts have size 0 and are never drawn. Rows that
+    repeat an id are separate documents.
     """
 
     def __init__(self, docs: DataFrame, weights: dict[str | None, float] | None = None, doc_id: str = "doc_id",
@@ -138,62 +143,66 @@ class Mix:
         given = [1 + i % 3 if weights is None else weights.get(s, 0) for i, s in enumerate(self.sources)]
         sizes = [totals[s] for s in self.sources]
         targets = share_targets(sizes, given)
-        self.blocks = [-(-n // block_words) for n in sizes]
-        shards = shards or -(-sum(sizes) // SHARD_WORDS)
-        # Whole passes, and a partial one whose last block is cut where the target is met.
-        draws, self.last = [], []
-        for target, size, blocks in zip(targets, sizes, self.blocks, strict=True):
-            passes, rest = divmod(round(target), size) if size else (0, 0)
-            some = -(-rest * blocks // size) if size else 0
-            draws.append(passes * blocks + some)
-            self.last.append(rest - (some - 1) * size // blocks if some else None)
-        self.dealt = deal_shards(draws, shards, seed) if shards else np.empty((0, len(sizes)), np.int64)
+        self.block_words, self.blocks = block_words, [-(-n // block_words) for n in sizes]
+        self.n_shards = shards or -(-sum(sizes) // SHARD_WORDS)
         about = self.spark.createDataFrame(
-            list(zip(range(len(sizes)), self.sources, sizes, targets, self.blocks, strict=True)),
-            "source_no int, source string, source_size long, target double, blocks long")
+            list(zip(range(len(sizes)), self.sources, sizes, targets, strict=True)),
+            "source_no int, source string, source_size long, target double")
         self.places = self._places(sized, about)
+        # Whole passes, and a partial one that ends in the block where the target is met.
+        passes = [divmod(round(target), size) if size else (0, 0) for target, size in zip(targets, sizes, strict=True)]
+        self.ends = self._ends(passes)
+        draws = [self.ends[i][0] + 1 if i in self.ends else whole * blocks
+                 for i, ((whole, _), blocks) in enumerate(zip(passes, self.blocks, strict=True))]
+        self.dealt = deal_shards(draws, self.n_shards, seed) if self.n_shards else np.empty((0, len(sizes)), np.int64)
 
     def _places(self, sized: DataFrame, about: DataFrame) -> DataFrame:
-        """Each document's first word in the line of its source."""
+        """Each document's first word in the line of its source, and its block."""
         about = about.withColumnRenamed("source", "name")
         numbered = sized.join(F.broadcast(about), sized["source"].eqNullSafe(about["name"])).drop("source", "name")
-        before = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-        bases = numbered.groupBy("source_no", "stretch").agg(F.sum("size").alias("words")) \
-            .select("source_no", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-        within = Window.partitionBy("source_no", "stretch").orderBy("id", "size", "print").rowsBetween(Window.unboundedPreceding, -1)
-        return stored(numbered.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-                      .join(bases, ["source_no", "stretch"])
-                      .select("id", "size", "print", "source_no", "source_size", "target", "blocks",
-                              (F.col("base") + F.col("within")).alias("start")), "places")
+        return stored(words_before(numbered, "id", "size", "print").select(
+            "id", "size", "print", "source_no", "source_size", "target", F.col("before").alias("start"),
+            F.floor(F.col("before") / self.block_words).alias("block")), "places")
+
+    def _ends(self, passes: list[tuple[int, int]]) -> dict[int, tuple[int, int]]:
+        """For each source with a partial pass, its last draw and the word of the source's line where that block is cut."""
+        wanted = {i: (turn * blocks, (turn + 1) * blocks, rest)
+                  for i, ((turn, rest), blocks) in enumerate(zip(passes, self.blocks, strict=True)) if rest}
+        if not wanted:
+            return {}
+        sizes = self.places.filter("size > 0").groupBy("source_no", "block").agg(F.sum("size").alias("size"), F.min("start").alias("begin"))
+        all_once = np.array([[wanted[i][1] if i in wanted else 0 for i in range(len(passes))]])
+        placed = self._draws(all_once, {i: w[:2] for i, w in wanted.items()}).join(sizes, ["source_no", "block"]) \
+            .withColumn("stretch", F.expr(f"draw div {DRAWS_TOGETHER}"))
+        rest = self.spark.createDataFrame([(i, w[2]) for i, w in wanted.items()], "source_no int, rest long")
+        found = words_before(placed, "draw").join(F.broadcast(rest), "source_no").filter("before < rest AND rest <= before + size")
+        return {r["source_no"]: (r["draw"], r["end"]) for r in found.selectExpr("source_no", "draw", "begin + rest - before AS end").collect()}
+
+    def _draws(self, dealt: np.ndarray, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+        """``(source_no, draw, shard, turn, block, slot)`` of a range of draws of each source; ``slot`` is the place in the shard."""
+        blocks, n_shards, seed = self.blocks, self.n_shards, self.seed
+        slots, before = dealt.sum(axis=1), np.cumsum(dealt, axis=1) - dealt
+        starts = np.cumsum(dealt, axis=0) - dealt
+
+        def lay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i, first, last in batch.itertuples(index=False):
+                    # Another number of shards is another mix, with permutations of its own.
+                    shard, turn, block, _ = lay_out(dealt[:, i], blocks[i], f"{i}/{n_shards}", seed, first, last).T
+                    slot = np.arange(first, last) - starts[shard, i] + before[shard, i]
+                    for s in np.unique(shard):
+                        slot[shard == s] = permuted(slot[shard == s], int(slots[s]), xxhash.xxh3_64_intdigest(f"shard {s}", seed))
+                    yield pd.DataFrame({"source_no": i, "draw": np.arange(first, last), "shard": shard, "turn": turn, "block": block, "slot": slot})
+
+        rows = [(i, at, min(at + DRAWS_TOGETHER, last)) for i, (first, last) in ranges.items() for at in range(first, last, DRAWS_TOGETHER)]
+        return self.spark.createDataFrame(rows, "source_no int, first long, last long") \
+            .mapInPandas(lay, "source_no int, draw long, shard int, turn int, block long, slot long")
 
     def drawn(self) -> DataFrame:
-        """``(shard, source_no, turn, block, most)``: every block of the mix, in which pass it is drawn, and how many of its words."""
-        stretches = []
-        for i, (blocks, last) in enumerate(zip(self.blocks, self.last, strict=True)):
-            found = lay_out(self.dealt[:, i].tolist(), blocks, str(i), self.seed)
-            # The block that is cut is the last one in the line of the last pass.
-            end = max(((turn, first) for _, turn, first, _ in found), default=None)
-            stretches += [(shard, i, turn, first, n, last if (turn, first) == end else None) for shard, turn, first, n in found]
-        final = F.col("block") == F.col("first") + F.col("n") - 1
-        return (self.spark.createDataFrame(stretches, "shard int, source_no int, turn int, first long, n long, last long")
-                .withColumn("block", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
-                .select("shard", "source_no", "turn", "block", F.coalesce(F.when(final, F.col("last")), F.lit(SHARD_WORDS)).alias("most")))
-
-    def pieces(self) -> DataFrame:
-        """The part of each document in each block that it touches: its first word there, how many, and how many stand before."""
-        # The first ``longer`` blocks have a word more than the others.
-        rows = self.places.filter("size > 0").withColumns({"short": F.expr("source_size div blocks"), "longer": F.expr("source_size % blocks")})
-
-        def block_of(word: str) -> Column:
-            return F.expr(f"if({word} < longer * (short + 1), {word} div (short + 1), longer + ({word} - longer * (short + 1)) div short)")
-
-        def begin(block: str) -> Column:
-            return F.expr(f"{block} * short + least({block}, longer) - start")
-
-        return (rows.withColumn("block", F.explode(F.sequence(block_of("start"), block_of("(start + size - 1)"))))
-                .withColumn("from", F.greatest(F.lit(0), begin("block")))
-                .withColumn("words", F.least("size", begin("(block + 1)")) - F.col("from"))
-                .select("id", "size", "print", "source_no", "start", "block", "from", "words", (F.col("from") - begin("block")).alias("before")))
+        """``(source_no, draw, shard, turn, block, slot, end)``: every block of the mix; ``end`` is the word where it is cut, if it is."""
+        ends = self.spark.createDataFrame([(i, *end) for i, end in self.ends.items()], "source_no int, draw long, end long")
+        totals = self.dealt.sum(axis=0).tolist()
+        return self._draws(self.dealt, {i: (0, n) for i, n in enumerate(totals)}).join(F.broadcast(ends), ["source_no", "draw"], "left")
 
     def taken(self) -> DataFrame:
         """``(doc_id, size, source_size, target, taken)``: the words that the mix takes of each document."""
@@ -204,70 +213,40 @@ class Mix:
             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
     def _parts(self) -> DataFrame:
-        """The pieces of documents that are drawn, with the words that a cut block leaves of them."""
-        return self.pieces().join(self.drawn(), ["source_no", "block"]) \
-            .withColumn("words", F.least("words", F.col("most") - F.col("before"))).filter("words > 0")
+        """Each document once for every time that its block is drawn, with the words that a cut leaves of it."""
+        return self.places.filter("size > 0").join(self.drawn(), ["source_no", "block"]) \
+            .withColumn("words", F.least("size", F.col("end") - F.col("start"))).filter("words > 0")
 
     def shards(self) -> DataFrame:
-        """The mix itself: ``(shard, place)`` and the columns of ``docs``, one row for each drawn part of a document.
+        """The mix itself: ``(shard, place)`` and the columns of ``docs``, one row for each time that a document is drawn.
 
-        Neighbouring blocks of a document that one pass draws are one text,
-        so a document is cut, between words, only where a stretch begins or
-        ends. What another pass draws again is there again. Rows are written
-        in the order of their place within a shard.
+        Rows are written in the order of their place within a shard, and the
+        documents of a block in that of their source.
         """
         doc_id, text, _ = self.names
-        first, part = F.struct("from", "shard", "block"), F.struct("turn", "from", "words", "shard", "block")
-        drawn = stored(self._parts().groupBy("id", "size", "print", "start", "turn").agg(
-            F.sum("words").alias("taken"), F.min(first).alias("first"), F.collect_list(part).alias("parts")), "drawn")
-        # Rows that repeat an id and its text are one row here, and match the parts of each of them.
+        drawn = self._parts().select("id", "print", "shard", "slot", "start", "words", (F.col("words") < F.col("size")).alias("cut"))
+        # Rows that repeat an id and its text are one row here, and match the draws of each of them.
         keyed = self.docs.withColumn("_print", F.xxhash64(text)).dropDuplicates([doc_id, "_print"])
-
-        def placed(some: DataFrame, shard: Column, place: Column, new_text: Column) -> DataFrame:
-            return some.select(shard.alias("_shard"), place.alias("_place"),
-                               *(new_text.alias(c) if c == text else keyed[c] for c in self.docs.columns))
-
-        def of(some: DataFrame) -> DataFrame:
-            return keyed.join(some, (keyed[doc_id] == some["id"]) & (keyed["_print"] == some["print"]))
-
-        whole = placed(of(drawn.filter("taken = size").drop("parts")), F.col("first.shard"), F.col("first.block"), F.col(text))
-        # Only the few documents at the ends of stretches need cutting.
-        cut = of(drawn.filter("taken < size").drop("first")).withColumn("_cut", cut_words(F.col(text), F.col("parts"))) \
-            .withColumn("_part", F.explode(F.arrays_zip("_cut.texts", "_cut.shards", "_cut.places")))
-        rows = whole.union(placed(cut, F.col("_part.shards"), F.col("_part.places"), F.col("_part.texts")))
-        return rows.repartition("_shard", F.expr(f"_place div {DRAWS_TOGETHER}")).sortWithinPartitions("_shard", "_place")
+        rows = keyed.join(drawn, (keyed[doc_id] == drawn["id"]) & (keyed["_print"] == drawn["print"]))
+        begun = F.when(F.col("cut"), first_words(F.when(F.col("cut"), F.col(text)), F.col("words"))).otherwise(F.col(text))
+        return (rows.select(F.col("shard").alias("_shard"), F.col("slot").alias("_place"), F.col("start").alias("_start"),
+                            *(begun.alias(c) if c == text else keyed[c] for c in self.docs.columns))
+                .repartition("_shard", F.expr(f"_place div {DRAWS_TOGETHER}")).sortWithinPartitions("_shard", "_place", "_start").drop("_start"))
 
     def texts(self) -> DataFrame:
         """The rows of ``shards`` in the columns of ``docs`` alone."""
         return self.shards().drop("_shard", "_place")
 
 
-def joined(parts) -> list[tuple[int, int, int, int]]:
-    """First word, end, shard and place of each run of words that the parts of one pass make up without a gap."""
-    runs: list[tuple[int, ...]] = []
-    for turn, first, words, shard, block in sorted((p["turn"], p["from"], p["words"], p["shard"], p["block"]) for p in parts):
-        if runs and runs[-1][0] == turn and runs[-1][2] == first:
-            _, start, _, shard, block = runs.pop()
-            runs.append((turn, start, first + words, shard, block))
-        else:
-            runs.append((turn, first, first + words, shard, block))
-    return [run[1:] for run in runs]
-
-
-def cut_words(text, parts):
-    """The runs of words that the parts of a text make up, with the white space inside."""
+def first_words(text: Column, words: Column) -> Column:
+    """The beginning of a text up to the end of so many words; null for a null text."""
     import re
 
     word = re.compile(WORD_PATTERN)
 
-    @F.pandas_udf("texts array<string>, shards array<int>, places array<long>")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, wanted in batches:
-            out = []
-            for whole, some in zip(texts, wanted, strict=True):
-                spans, runs = [m.span() for m in word.finditer(whole)], joined(some)
-                found = [whole[spans[first][0]:spans[end - 1][1]] for first, end, _, _ in runs]
-                out.append((found, [shard for _, _, shard, _ in runs], [place for _, _, _, place in runs]))
-            yield pd.DataFrame(out, columns=["texts", "shards", "places"])
-
-    return cut(text, parts)
+    @F.pandas_udf("string")
+    def begin(texts: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else t[:next(islice(word.finditer(t), n - 1, None)).end()]
+                          for t, n in zip(texts, counts, strict=True)], dtype=object)
+
+    return begin(text, words)

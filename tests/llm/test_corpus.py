@@ -192,6 +192,23 @@ def test_passes_repeat_no_block(counts, blocks):
     assert all((turn, b) in seen for turn in range(full) for b in range(blocks))
 
 
+def test_single_blocks_are_permuted(spark):
+    found = mixing.lay_out([40, 25], 50, "x", 1)
+    assert all(n == 1 for *_, n in found) and sum(abs(a[2] - b[2]) == 1 for a, b in zip(found, found[1:])) < 10
+    assert mixing.lay_out([40, 25], 50, "x", 1, 30, 60).tolist() == found[30:60].tolist()
+    # A pass in part takes documents from all over its source, not one stretch of neighbours.
+    rng = random.Random(4)
+    made = spark.createDataFrame([(i, " ".join(words(rng, 300)), "a" if i < 100 else "b") for i in range(200)], "doc_id long, text string, source string")
+    mix = mixing.Mix(made, {"a": 1, "b": 3}, shards=1)
+    taken = {r["doc_id"]: r["taken"] for r in mix.taken().collect()}
+    line = [taken[r["id"]] for r in mix.places.filter("source_no = 0").orderBy("start").collect()]
+    assert sum(line) == 15000 and sum(n not in (0, 300) for n in line) <= 1
+    assert sum((a > 0) != (b > 0) for a, b in zip(line, line[1:])) > 20
+    # Within a shard, the sources are mixed too.
+    order = [r["source"] for r in mix.shards().orderBy("_place").collect()]
+    assert sum(a != b for a, b in zip(order, order[1:])) > 30
+
+
 def test_packing_is_gapless_and_keeps_tokens(docs, none):
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs.filter("doc_id <> 7"), folder).collect()
