@@ -142,3 +142,23 @@ def test_small_tables_are_learnt_by_one_task(spark):
     rows = spark.range(1000).selectExpr("string(id) AS claim_id").repartition(8)
     assert M.training_rows(rows).rdd.getNumPartitions() == 1
     assert M.training_rows(rows).count() == 1000
+
+
+def test_training_weighs_every_claim(spark):
+    from claimspark.operators import shap
+
+    # Made-up claims with an amount of their own each; costly ones are denied more often.
+    made = spark.range(20_000).selectExpr(
+        "string(id) AS claim_id", "'Urology' AS specialty", "'Skin' AS category", "'Fenridge' AS location",
+        "100 + id * 0.37 AS billed_amount", "2.5D AS billed_vs_avg_cost", "0 AS high_cost_flag", "1 AS severity_score",
+        "int(id % 3 = 0 OR id > 12345) AS denial_flag").withColumn("billed_amount", F.col("billed_amount").cast("double"))
+    rows = M.weighted_rows(made)
+    assert rows.count() <= 2 * M.AMOUNT_VALUES
+    assert rows.agg(F.sum("weight")).first()[0] == 20_000
+    path = f"{shared_dir(spark)}/test-models/{uuid.uuid4().hex}"
+    M.fit_boosted_trees(made, [["Urology"], ["Skin"], ["Fenridge"]], {"maxIter": 1, "maxDepth": 2}).save(path)
+    nodes = shap.read_gbt_nodes(spark, path)[0]
+    left = nodes[nodes[0]["leftChild"]]
+    assert nodes[0]["rawCount"] == 20_000
+    # The claims themselves lie on the sides of the split that they were learnt on.
+    assert left["rawCount"] == made.filter(F.col("billed_amount") <= nodes[0]["threshold"]).count()
