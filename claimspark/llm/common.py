@@ -76,6 +76,11 @@ class WordHashes(dict):
 _HASHES = WordHashes()
 
 
+def forget_words() -> None:
+    """Free the remembered words at the end of a task, since later jobs use the same Python workers."""
+    _HASHES.clear()
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole value (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.common import mix64, shingle_counts, stored, with_group
+from claimspark.llm.common import forget_words, mix64, shingle_counts, stored, with_group
 from claimspark.session import ship_package
 
 WORDS, SIMILARITY = 5, 0.8
@@ -125,6 +125,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if docs:
             yield _signed(docs, bags)
         yield pd.DataFrame(plain, columns=SIGNED)
+    forget_words()
 
 
 def _digest(content: bytes) -> np.ndarray:
@@ -170,6 +171,7 @@ def _number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         runs = [numbered(*shingle_counts(text, WORDS)).view(np.int64) for text in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "runs": runs})
+    forget_words()
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
