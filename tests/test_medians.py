@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimspark.operators.cleaning import silver_claims
 from claimspark.operators.common import keep_first, lower_median, running_total
 
 
@@ -70,3 +72,22 @@ def test_first_rows_carry_no_column_twice(spark):
     carried = keep_first(df, ["key"], ["amount", "number"])._jdf.queryExecution().analyzed().toString()
     aggregate = next(line for line in carried.splitlines() if "Aggregate [" in line)
     assert "other#" in aggregate and "amount, amount#" not in aggregate
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_claims_of_a_common_code_are_not_gathered(spark, exact):
+    rows = [(f"c{i}", "p", "d", "A00", "HOT" if i % 3 else f"X{i % 7}", None if i % 5 == 0 else str(i), "2024-01-02", "0", "f.csv") for i in range(210)]
+    rows += [("none", "p", "d", "A00", None, None, "2024-01-02", "0", "f.csv")]
+    names = ["claim_id", "patient_id", "provider_id", "diagnosis_code", "procedure_code", "billed_amount", "date", "denial_flag", "source_file"]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names)).withColumn("landed_at", F.lit("2024-02-01").cast("timestamp"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the planner knew no sizes
+    try:
+        cleaned = silver_claims(raw, exact=exact)
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        found = {r["claim_id"]: r["billed_amount"] for r in cleaned.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    hot = _brute_lower_median([float(r[5]) for r in rows if r[4] == "HOT" and r[5]])
+    assert len(found) == len(rows) and all(found[r[0]] == hot for r in rows if r[4] == "HOT" and r[5] is None)
