@@ -126,3 +126,9 @@ def test_result_summary_counts_other_levels_as_rule_failures(spark):
     got = {r["request_id"]: tuple(r)[1:] for r in result_summary(df).collect()}
     assert got == {1: (5, 1, 1, 1, 2), 2: (1, 0, 0, 1, 0)}
     assert F is not None
+
+
+def test_only_whole_iso_dates_are_dates(spark):
+    texts = ["2024-02-29", "2023-02-29", "2024-2-29", "2024-02-9 ", " 2024-02-9", "2024-02-29 ", "2024-02-1T", "12024-1-01", "2024/02/29", "2024-13-01", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t")).collect()
+    assert [str(r[0]) for r in found] == ["2024-02-29"] + ["None"] * (len(texts) - 1)

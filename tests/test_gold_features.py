@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from claimspark.operators.features import gold_claim_features
+from claimspark.operators.features import cost_benchmarks, features_of_silver, gold_claim_base, gold_claim_features
+from claimspark.plans.layers import build_silver
 
 
 def test_claims_are_not_shuffled_by_diagnosis(spark):
@@ -26,3 +27,14 @@ def test_claims_are_not_shuffled_by_diagnosis(spark):
     assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 2
     patients, providers, codes = (Counter(r[i] for r in rows) for i in (1, 2, 3))
     assert found == {r[0]: (codes[r[3]] if r[3] else None, patients[r[1]], providers[r[2]]) for r in rows}
+
+
+def test_claims_are_shuffled_unsorted_by_patient_and_provider_only(spark, odd_dir):
+    silver = build_silver(spark, odd_dir)
+    tables = (silver.claims.checkpoint(), silver.providers, silver.diagnosis, cost_benchmarks(silver.costs))
+    found = features_of_silver(*tables)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2
+    want = gold_claim_features(gold_claim_base(*tables))
+    assert found.columns == want.columns
+    assert Counter(map(str, found.collect())) == Counter(map(str, want.collect()))

@@ -91,3 +91,10 @@ def test_claims_of_a_common_code_are_not_gathered(spark, exact):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     hot = _brute_lower_median([float(r[5]) for r in rows if r[4] == "HOT" and r[5]])
     assert len(found) == len(rows) and all(found[r[0]] == hot for r in rows if r[4] == "HOT" and r[5] is None)
+
+
+def test_medians_of_far_apart_values(spark):
+    values = [-1e300, -70.0, -69.99, -0.001, 0.0, 0.0, 1e-9, 5.0, 5.01, 5.02, 1e12, float("inf")]
+    rows = [(n, v) for n in range(1, len(values) + 1) for v in values[-n:]]
+    found = {r["n"]: r["median"] for r in lower_median(spark.createDataFrame(rows, "n int, v double"), "v", ["n"]).collect()}
+    assert found == {n: _brute_lower_median(values[-n:]) for n in range(1, len(values) + 1)}
