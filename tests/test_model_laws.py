@@ -162,3 +162,17 @@ def test_training_weighs_every_claim(spark):
     assert nodes[0]["rawCount"] == 20_000
     # The claims themselves lie on the sides of the split that they were learnt on.
     assert left["rawCount"] == made.filter(F.col("billed_amount") <= nodes[0]["threshold"]).count()
+
+
+def test_metrics_need_each_score_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(i):
+        calls.add(1)
+        return i / 50
+
+    scored = spark.range(50).select(probability("id").alias("probability_raw"), (F.col("id") % 3 == 0).cast("int").alias("denial_flag"))
+    found = M.evaluate_scores(scored).first()
+    assert found["n"] == 50 and found["accuracy"] == pytest.approx(25 / 50, abs=0.05)
+    assert calls.value == 50
